@@ -33,7 +33,7 @@ def to_cents(c, exact: bool = False) -> Column:
     c = _col(c)
     if exact:
         return (c.cast("decimal(20,2)") * F.lit(100)).cast("bigint")
-    return F.try_cast(c * F.lit(100.0), "bigint")
+    return (c * F.lit(100.0)).try_cast("bigint")
 
 
 def truncate_places(c, places: int) -> Column:
@@ -46,7 +46,7 @@ def truncate_places(c, places: int) -> Column:
 
 def round_money(c, scale: int = 2, precision: int = 10) -> Column:
     """Round half away from zero into ``decimal(precision, scale)``; NULL if it does not fit."""
-    return F.try_cast(F.round(_col(c), scale), f"decimal({precision},{scale})")
+    return F.round(_col(c), scale).try_cast(f"decimal({precision},{scale})")
 
 
 def is_multiple(c, n: int) -> Column:
