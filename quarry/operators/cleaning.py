@@ -76,52 +76,76 @@ def has_coordinates(df: DataFrame) -> Column:
 class CleaningPolicy:
     """How one load pipeline treats listing rows.
 
-    ``date_fill``: 'epoch' (1970-01-01), 'min_all' (earliest date over the kept rows), 'min_by_file',
-    'min_before_coords' (earliest date after the price filter, before the coordinate filter), or None.
-    ``malformed``: 'null' (unreadable date is missing) or 'default' (treated like a missing date).
+    ``date_fill``: None (a missing or unreadable date stays NULL), 'epoch' (1970-01-01) or 'min' (the earliest
+    readable date). ``fill_from`` says which rows the minimum is taken over: 'kept' (after the price and
+    coordinate filters), 'priced' (after the price filter only) or 'all' (every input row); ``fill_scope``
+    takes it per group (per file, say) instead of over everything.
     """
 
     keep_null_price: bool = False
-    date_fill: str | None = "min_all"
-    malformed: str = "null"
+    date_fill: str | None = "min"
+    fill_from: str = "kept"
+    fill_scope: tuple[str, ...] = ()
     fill_availability: bool = False
     date_column: str = "last_review"
     flag_imputed: str | None = None
 
 
 PRESETS = {
-    "incremental": CleaningPolicy(date_fill="epoch", malformed="default", fill_availability=True, date_column="last_review_date"),
-    "batch": CleaningPolicy(date_fill="min_before_coords"),
-    "per_file": CleaningPolicy(date_fill="min_by_file"),
-    "layered": CleaningPolicy(date_fill="min_all", flag_imputed="date_imputed"),
+    # streaming ingest with history dedupe: epoch for missing dates in a new column, availability filled
+    "incremental": CleaningPolicy(date_fill="epoch", fill_availability=True, date_column="last_review_date"),
+    # scheduled per-file batch load: each file's earliest date, taken before rows without coordinates go
+    "batch": CleaningPolicy(date_fill="min", fill_from="priced", fill_scope=("file_name",)),
+    # per-file load into a constrained table: each file's earliest date over its kept rows
+    "per_file": CleaningPolicy(date_fill="min", fill_scope=("file_name",)),
+    # layered bronze/silver: earliest date over all silver rows, imputed rows flagged
+    "layered": CleaningPolicy(date_fill="min", flag_imputed="date_imputed"),
+    # declared tables with expectations: earliest date over all of bronze
+    "expectations": CleaningPolicy(date_fill="min", fill_from="all"),
+    # staged warehouse load: NULL prices survive, missing dates become 1970-01-01
     "staged": CleaningPolicy(keep_null_price=True, date_fill="epoch"),
+    # silver stream: dates parsed only; the stream fills them from the minimum seen so far
+    "stream": CleaningPolicy(date_fill=None),
 }
 
 
+def _fill_min_from(target: DataFrame, source: DataFrame, col: str, scope, flag) -> DataFrame:
+    """Fill ``col`` in ``target`` with the minimum of ``col`` over ``source`` (overall or per scope group)."""
+    if scope:
+        mins = source.groupBy(*scope).agg(F.min(col).alias("_fill_min"))
+        out = target.join(mins, on=list(scope), how="left")
+    else:
+        out = target.crossJoin(F.broadcast(source.agg(F.min(col).alias("_fill_min"))))  # exactly one row
+    if flag:
+        out = out.withColumn(flag, F.col(col).isNull() & F.col("_fill_min").isNotNull())
+    return out.withColumn(col, F.coalesce(F.col(col), F.col("_fill_min"))).drop("_fill_min")
+
+
 def clean_listings(df: DataFrame, policy: CleaningPolicy) -> DataFrame:
-    """Apply a cleaning policy: price and coordinate filters, review-rate fill, date parsing and filling."""
-    price_ok = F.col("price") > 0
-    if policy.keep_null_price:
-        price_ok = price_ok | F.col("price").isNull()
-    out = df.filter(price_ok)
+    """Apply a cleaning policy: price and coordinate filters, review-rate fill, date parsing and filling.
+
+    Dates are read with :func:`dates.iso_date`; rows whose text is unreadable count as missing here (jobs that
+    must fail on them check first). The minimum used for filling is one aggregate joined back, never a window.
+    """
+    col = policy.date_column
     parsed = dates.iso_date("last_review")
     if policy.date_fill == "epoch":
         parsed = F.coalesce(parsed, F.lit("1970-01-01").cast("date"))
     fills = {"reviews_per_month": 0.0}
     if policy.fill_availability:
         fills["availability_365"] = 0
-    out = out.fillna(fills).withColumn(policy.date_column, parsed)
-    if policy.date_column != "last_review":
-        out = out.drop("last_review")
-    if policy.date_fill == "min_before_coords":
-        out = fill_with_min(out, policy.date_column, flag=policy.flag_imputed).filter(has_coordinates(out))
-    else:
-        out = out.filter(has_coordinates(out))
-        if policy.date_fill == "min_all":
-            out = fill_with_min(out, policy.date_column, flag=policy.flag_imputed)
-        elif policy.date_fill == "min_by_file":
-            out = fill_with_min(out, policy.date_column, by=["file_name"], flag=policy.flag_imputed)
-    return out
+    typed = df.fillna(fills).withColumn(col, parsed)
+    if col != "last_review":
+        typed = typed.drop("last_review")
+    price_ok = F.col("price") > 0
+    if policy.keep_null_price:
+        price_ok = price_ok | F.col("price").isNull()
+    priced = typed.filter(price_ok)
+    kept = priced.filter(has_coordinates(priced))
+    if policy.date_fill != "min":
+        return kept
+    source = {"kept": kept, "priced": priced, "all": typed}[policy.fill_from]
+    return _fill_min_from(kept, source, col, policy.fill_scope, policy.flag_imputed)
 
 
 def prepare_listings(df: DataFrame) -> DataFrame:
