@@ -10,7 +10,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import categories, dates, numeric
@@ -536,9 +536,9 @@ def listing_database_load(spark: SparkSession, tables_dir: str, url: str | None
     # databases hold no NaN: a NaN double is stored as NULL
     rows = rows.withColumns({c: numeric.nan_to_null(c) for c in ("latitude", "longitude", "reviews_per_month")})
     url = url or jdbc.embedded_url(f"quarry_{run_dir(spark, 'db').rsplit('/', 1)[-1]}")
-    sent = Observation("sent")
-    jdbc.write_jdbc(rows.observe(sent, F.count(F.lit(1)).alias("rows")), url, table)
-    written = sent.get["rows"]
+    # the JDBC writer runs outside SQL metrics, so rows sent are counted by a column-pruned scan
+    written = rows.count()
+    jdbc.write_jdbc(rows, url, table)
     counts = jdbc.read_jdbc(
         spark,
         url,
