@@ -67,6 +67,13 @@ def process_listing_rows(rows: DataFrame) -> DataFrame:
     return enrich_listings(cleaned).select(*[c.split(" ")[0] for c in PROCESSED_COLUMNS.split(", ")], "file_time")
 
 
+def new_keys(rows: DataFrame, stored: DataFrame) -> DataFrame:
+    """Rows whose listing key (NULLs matching) no stored row has."""
+    from quarry.operators.setops import new_keys_only
+
+    return new_keys_only(rows, stored, cleaning.LISTING_KEY)
+
+
 def winner_order(df: DataFrame):
     """Earliest-arriving file first, then smallest id, then the other output columns left to right."""
     return cleaning.order_columns(df, [*ARRIVAL, "id"], exclude=cleaning.LISTING_KEY)
@@ -324,7 +331,8 @@ def silver_rows(bronze: DataFrame) -> DataFrame:
     return conform(silver, CLEAN_COLUMNS + ", date_imputed boolean")
 
 
-SILVER_CONSTRAINTS = {f"{c}_not_null": quality.not_null(c) for c in CRITICAL}
+def silver_constraints() -> dict:
+    return {f"{c}_not_null": quality.not_null(c) for c in CRITICAL}
 
 
 def publish_if_valid(df: DataFrame, path: str, constraints: dict) -> DataFrame:
@@ -340,26 +348,30 @@ def layered_listing_etl(spark: SparkSession, tables_dir: str, out_dir: str | Non
     root = out_dir or run_dir(spark, "layered_listing_etl")
     _raw(spark, tables_dir).write.mode("errorifexists").parquet(f"{root}/bronze")
     bronze = spark.read.parquet(f"{root}/bronze")
-    return publish_if_valid(silver_rows(bronze), f"{root}/silver", SILVER_CONSTRAINTS)
+    return publish_if_valid(silver_rows(bronze), f"{root}/silver", silver_constraints())
 
 
 # ---------------------------------------------------------------------------------------------------------
 # Declared tables with expectations
 
-SILVER_EXPECTATIONS = {
-    "valid_price": F.col("price") > 0,
-    "valid_latitude_longitude": F.col("latitude").isNotNull() & F.col("longitude").isNotNull(),
-}
-CONSTRAINED_EXPECTATIONS = {
-    "non_null_minimum_nights": F.col("minimum_nights").isNotNull(),
-    "non_null_availability_365": F.col("availability_365").isNotNull(),
-}
+def silver_expectations() -> dict:
+    return {
+        "valid_price": F.col("price") > 0,
+        "valid_latitude_longitude": F.col("latitude").isNotNull() & F.col("longitude").isNotNull(),
+    }
+
+
+def constrained_expectations() -> dict:
+    return {
+        "non_null_minimum_nights": F.col("minimum_nights").isNotNull(),
+        "non_null_availability_365": F.col("availability_365").isNotNull(),
+    }
 
 
 def expectation_tables(bronze: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(silver, constrained silver): each drops rows failing its named expectations."""
     silver = conform(cleaning.clean_listings(bronze, cleaning.PRESETS["expectations"]), CLEAN_COLUMNS)
-    return silver, quality.expect_or_drop(silver, CONSTRAINED_EXPECTATIONS)
+    return silver, quality.expect_or_drop(silver, constrained_expectations())
 
 
 def listing_expectations_etl(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -370,10 +382,10 @@ def listing_expectations_etl(spark: SparkSession, tables_dir: str, out_dir: str
     silver, constrained = expectation_tables(bronze)
     silver.write.parquet(f"{root}/silver")
     silver = spark.read.parquet(f"{root}/silver")
-    constrained = quality.expect_or_drop(silver, CONSTRAINED_EXPECTATIONS)
+    constrained = quality.expect_or_drop(silver, constrained_expectations())
     constrained.write.parquet(f"{root}/silver_constrained")
-    dropped = quality.rule_counts(bronze, SILVER_EXPECTATIONS).withColumn("table", F.lit("silver")).unionByName(
-        quality.rule_counts(silver, CONSTRAINED_EXPECTATIONS).withColumn("table", F.lit("silver_constrained"))
+    dropped = quality.rule_counts(bronze, silver_expectations()).withColumn("table", F.lit("silver")).unionByName(
+        quality.rule_counts(silver, constrained_expectations()).withColumn("table", F.lit("silver_constrained"))
     )
     dropped.filter(F.col("rule_name") != "any").write.parquet(f"{root}/dropped_per_rule")
     return spark.read.parquet(f"{root}/silver_constrained")
@@ -393,7 +405,7 @@ where price > 0 and latitude is not null and longitude is not null and minimum_n
 
 def listing_expectation_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows failing each named expectation (evaluated independently) and rows failing any."""
-    return quality.rule_counts(_raw(spark, tables_dir), {**SILVER_EXPECTATIONS, **CONSTRAINED_EXPECTATIONS})
+    return quality.rule_counts(_raw(spark, tables_dir), {**silver_expectations(), **constrained_expectations()})
 
 
 LISTING_EXPECTATION_COUNTS_SQL = """
@@ -576,7 +588,8 @@ union all select 'null_minimum_nights', 0, count(*) filter (where minimum_nights
 union all select 'null_availability_365', 0, count(*) filter (where availability_365 is null), count(*) filter (where availability_365 is null) = 0 from raw_listings
 """
 
-GATE_CONSTRAINTS = {f"{c}_not_null": quality.not_null(c) for c in CRITICAL}
+def gate_constraints() -> dict:
+    return {f"{c}_not_null": quality.not_null(c) for c in CRITICAL}
 
 
 def listing_constraint_gate(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -587,9 +600,9 @@ def listing_constraint_gate(spark: SparkSession, tables_dir: str, out_dir: str |
     and returned as the report.
     """
     rows = cleaned_for_load(_raw(spark, tables_dir))
-    counts = quality.constraint_counts(rows, GATE_CONSTRAINTS)
+    counts = quality.constraint_counts(rows, gate_constraints())
     try:
-        publish_if_valid(rows, out_dir or run_dir(spark, "listing_constraint_gate"), GATE_CONSTRAINTS)
+        publish_if_valid(rows, out_dir or run_dir(spark, "listing_constraint_gate"), gate_constraints())
     except quality.ConstraintViolation as closed:
         log.warning("gate closed, nothing written: %s", closed)
     return counts
