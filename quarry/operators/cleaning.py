@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.functions import categories, dates, numeric
+from quarry.operators.joins import join_null_safe
 
 
 def fill_constants(df: DataFrame, values: dict) -> DataFrame:
@@ -33,7 +34,7 @@ def fill_with_min(df: DataFrame, col: str, by: Sequence[str] = (), flag: str | N
     """
     if by:
         mins = df.groupBy(*by).agg(F.min(col).alias("_fill_min"))
-        out = df.join(mins, on=[df[k].eqNullSafe(mins[k]) for k in by], how="left").drop(*[mins[k] for k in by])
+        out = join_null_safe(df, mins, by)
     else:
         mins = df.agg(F.min(col).alias("_fill_min"))
         out = df.crossJoin(F.broadcast(mins))  # exactly one row
@@ -113,7 +114,7 @@ def _fill_min_from(target: DataFrame, source: DataFrame, col: str, scope, flag)
     """Fill ``col`` in ``target`` with the minimum of ``col`` over ``source`` (overall or per scope group)."""
     if scope:
         mins = source.groupBy(*scope).agg(F.min(col).alias("_fill_min"))
-        out = target.join(mins, on=list(scope), how="left")
+        out = join_null_safe(target, mins, scope)
     else:
         out = target.crossJoin(F.broadcast(source.agg(F.min(col).alias("_fill_min"))))  # exactly one row
     if flag:

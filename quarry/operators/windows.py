@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import join_null_safe
+
 
 def rank_within(
     df: DataFrame, keys: Sequence[str], col: str, out: str, descending: bool = True, nulls_first: bool = True
@@ -28,8 +30,7 @@ def rank_within(
         order = F.col(col).asc_nulls_first() if nulls_first else F.col(col).asc_nulls_last()
     before = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     ranks = counts.withColumn(out, (F.lit(1) + F.coalesce(F.sum("_n").over(before), F.lit(0))).cast("bigint")).drop("_n")
-    cond = [df[k].eqNullSafe(ranks[k]) for k in [*keys, col]]
-    return df.join(ranks, on=cond, how="left").drop(*[ranks[k] for k in [*keys, col]])
+    return join_null_safe(df, ranks, [*keys, col])
 
 
 def rank_overall(df: DataFrame, col: str, out: str, descending: bool = True) -> DataFrame:
@@ -58,11 +59,9 @@ def ordered_lag(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: s
     prev = summary.withColumn("_prev_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_slice"))).drop(
         "_last"
     )
-    cond = [rows[k].eqNullSafe(prev[k]) for k in [*keys, "_slice"]]
-    joined = rows.join(prev, on=cond, how="left").drop(*[prev[k] for k in [*keys, "_slice"]])
-    return joined.withColumn(out, F.when(F.col("_first"), F.col("_prev_last")).otherwise(F.col(out))).drop(
-        "_prev_last", "_first", "_slice", "_pos"
-    )
+    joined = join_null_safe(rows, prev, [*keys, "_slice"])
+    filled = F.when(F.col("_first"), F.col("_prev_last")).otherwise(F.col(out))
+    return joined.select(*[F.col(c) for c in df.columns], filled.alias(out))
 
 
 def rolling_mean(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: str, out: str) -> DataFrame:
@@ -81,8 +80,7 @@ def running_min_by_arrival(
     per_file = df.groupBy(*keys, *arrival).agg(F.min(col).alias("_file_min"))
     w = Window.partitionBy(*keys).orderBy(*arrival).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     running = per_file.withColumn(out, F.min("_file_min").over(w)).drop("_file_min")
-    cond = [df[k].eqNullSafe(running[k]) for k in [*keys, *arrival]]
-    return df.join(running, on=cond, how="left").drop(*[running[k] for k in [*keys, *arrival]])
+    return join_null_safe(df, running, [*keys, *arrival])
 
 
 def with_group_totals(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]) -> DataFrame:
@@ -92,4 +90,4 @@ def with_group_totals(df: DataFrame, keys: Sequence[str], aggs: Sequence[Column]
     Rows with a NULL key get NULL figures.
     """
     totals = df.filter(F.col(keys[0]).isNotNull()).groupBy(*keys).agg(*aggs)
-    return df.join(totals, on=list(keys), how="left")
+    return join_null_safe(df, totals, keys)

@@ -70,11 +70,16 @@ def segment_ranking(
 
     Filter, one grouped aggregate, then two ranks over the handful of segments.
     """
-    df = prepared_listings(spark, tables_dir)
+    raw = _listings(spark, tables_dir)
+    # for a threshold of at least 0 the price filter gives the same rows on the raw price (blanking only
+    # touches 0), and on the raw column it reaches the Parquet scan
+    price_ok = F.col("price") > min_price
+    if min_price < 0:
+        price_ok = price_ok & (F.col("price") != 0)
+    kept = raw.filter(F.col("neighbourhood_group").isin(list(areas)) & price_ok & (F.col("number_of_reviews") > min_reviews))
+    df = conform(cleaning.prepare_listings(kept), PREPARED_COLUMNS)
     seg = (
-        df.filter(F.col("neighbourhood_group").isin(list(areas)))
-        .filter((F.col("price") > min_price) & (F.col("number_of_reviews") > min_reviews))
-        .groupBy("neighbourhood_group", "price_category")
+        df.groupBy("neighbourhood_group", "price_category")
         .agg(
             F.avg("price").alias("mean_price"),
             F.avg("minimum_nights").alias("mean_minimum_nights"),
