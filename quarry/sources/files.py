@@ -61,9 +61,10 @@ class UnparsableInputError(ValueError):
 def read_csv_checked(spark: SparkSession, path: str, schema: str | StructType) -> DataFrame:
     """Read under a declared schema and fail with a distinct error for a missing, unreadable or unparsable file.
 
-    Parsing is checked with a ``FAILFAST`` count, which streams the file once without keeping it.
+    Parsing is checked by one ``FAILFAST`` pass that counts every column (a plain count would skip parsing),
+    streaming the file without keeping it.
     """
-    from py4j.protocol import Py4JJavaError
+    from pyspark.sql import functions as F
 
     from quarry.sources.tables import path_exists
 
@@ -71,16 +72,10 @@ def read_csv_checked(spark: SparkSession, path: str, schema: str | StructType) -
         raise MissingInputError(path)
     df = read_csv(spark, path, schema, mode="FAILFAST")
     try:
-        df.select([]).count()
-        df.count()
-    except Py4JJavaError as err:
+        df.agg(*[F.count(c) for c in df.columns]).collect()
+    except Exception as err:  # Spark surfaces both kinds as JVM errors; the message tells them apart
         text = str(err)
-        if "Malformed" in text or "FAILFAST" in text or "CANNOT_PARSE" in text or "MALFORMED" in text:
-            raise UnparsableInputError(path) from err
-        raise UnreadableInputError(path) from err
-    except Exception as err:  # Spark may raise its own analysis or runtime errors
-        text = str(err)
-        if "Malformed" in text or "MALFORMED" in text or "CANNOT_PARSE" in text:
+        if any(m in text for m in ("Malformed", "MALFORMED", "CANNOT_PARSE", "FAILFAST")):
             raise UnparsableInputError(path) from err
         raise UnreadableInputError(path) from err
     return df
