@@ -199,11 +199,10 @@ def _truncate_coordinates(df: DataFrame) -> DataFrame:
     )
 
 
-def batch_load_outcome(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(cleaned rows of successful runs with ``loaded`` flag, failed runs, cleaned rows) of the keyed load.
+def batch_load_runs(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(cleaned rows of the runs that can load, failed runs) of the scheduled per-file load.
 
-    A run (file) fails whole when a priced row has an unreadable date. The keyed table keeps one row per id:
-    the earliest run wins, and inside a run the smallest row in output column order.
+    A run (file) fails whole when a priced row has an unreadable date.
     """
     priced = raw.filter(F.col("price") > 0)
     failed = (
@@ -213,29 +212,43 @@ def batch_load_outcome(raw: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]
     )
     ok = raw.join(failed.select("file_name"), on="file_name", how="left_anti")
     cleaned = _truncate_coordinates(cleaning.clean_listings(ok, cleaning.PRESETS["batch"]))
-    cleaned = conform(cleaned, CLEAN_COLUMNS + ", file_name string, file_time timestamp_ntz")
+    return conform(cleaned, CLEAN_COLUMNS + ", file_name string, file_time timestamp_ntz"), failed
+
+
+def batch_load_outcome(cleaned: DataFrame) -> DataFrame:
+    """Cleaned rows with a ``loaded`` flag: the keyed table keeps one row per id, the earliest run winning and,
+    inside a run, the smallest row in output column order."""
     out_cols = [c.split(" ")[0] for c in CLEAN_COLUMNS.split(", ")]
     first = cleaned.groupBy("id").agg(
         F.min(F.struct(*ARRIVAL, *[F.col(c) for c in out_cols if c != "id"])).alias("_first")
     )
     flagged = cleaned.join(first, on="id", how="left").withColumn(
         "loaded", F.struct(*ARRIVAL, *[F.col(c) for c in out_cols if c != "id"]).eqNullSafe(F.col("_first"))
-    )
-    # identical copies of the winning row: exactly one of them is loaded
-    w = Window.partitionBy("id", "loaded").orderBy(F.lit(1))
-    flagged = flagged.withColumn(
-        "loaded", F.col("loaded") & (F.row_number().over(w) == 1)
     ).drop("_first")
-    return flagged, failed, cleaned
+    return one_copy_wins(flagged, "id", "loaded")
+
+
+def one_copy_wins(df: DataFrame, key: str, flag: str) -> DataFrame:
+    """Where several identical rows of a key are flagged as the winner, keep the flag on exactly one.
+
+    Only flagged rows (the winner and its identical copies) go through the window, never the key's other rows.
+    """
+    winners = df.filter(F.col(flag))
+    w = Window.partitionBy(key).orderBy(F.lit(1))
+    winners = winners.withColumn(flag, F.row_number().over(w) == 1)
+    return df.filter(~F.col(flag)).unionByName(winners)
 
 
 def listing_batch_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Clean each file, export it as CSV, load it into an id-keyed table rejecting duplicates, reconcile counts."""
     root = out_dir or run_dir(spark, "listing_batch_load")
-    flagged, failed, cleaned = batch_load_outcome(_raw(spark, tables_dir))
+    cleaned, failed = batch_load_runs(_raw(spark, tables_dir))
+    cleaned.write.mode("errorifexists").parquet(f"{root}/cleaned")
+    failed.write.parquet(f"{root}/failed_runs")
+    cleaned, failed = spark.read.parquet(f"{root}/cleaned"), spark.read.parquet(f"{root}/failed_runs")
     out_cols = [c.split(" ")[0] for c in CLEAN_COLUMNS.split(", ")]
     files.write_csv(cleaned.select(*out_cols, "file_name"), f"{root}/export")
-    flagged.write.mode("errorifexists").partitionBy("loaded").parquet(f"{root}/outcome")
+    batch_load_outcome(cleaned).write.partitionBy("loaded").parquet(f"{root}/outcome")
     outcome = spark.read.parquet(f"{root}/outcome").withColumn("loaded", F.col("loaded").cast("boolean"))
     outcome.filter(~F.col("loaded")).select("id", "file_name", F.lit("duplicate_id").alias("reason")).write.parquet(
         f"{root}/rejected"
@@ -487,10 +500,8 @@ def tolerant_outcome(raw: DataFrame) -> DataFrame:
     valid = rows.filter(F.col("reason").isNull())
     first = valid.groupBy("id").agg(F.min(order).alias("_first"))
     valid = valid.join(first, on="id", how="inner").withColumn("_tie", order.eqNullSafe(F.col("_first")))
-    w = Window.partitionBy("id", "_tie").orderBy(F.lit(1))
-    valid = valid.withColumn(
-        "reason", F.when(F.col("_tie") & (F.row_number().over(w) == 1), F.lit(None)).otherwise(F.lit("duplicate_id"))
-    ).drop("_first", "_tie")
+    valid = one_copy_wins(valid.drop("_first"), "id", "_tie")
+    valid = valid.withColumn("reason", F.when(F.col("_tie"), F.lit(None)).otherwise(F.lit("duplicate_id"))).drop("_tie")
     out = rows.filter(F.col("reason").isNotNull()).unionByName(valid)
     return out.withColumn("status", F.when(F.col("reason").isNull(), F.lit("loaded")).otherwise(F.lit("rejected")))
 
