@@ -29,15 +29,14 @@ def nan_to_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
 def fill_with_min(df: DataFrame, col: str, by: Sequence[str] = (), flag: str | None = None) -> DataFrame:
     """Missing values take the column's minimum, over all rows or per ``by`` group.
 
-    The minimum is one partial aggregate; the one-row (or one-row-per-group) result is joined back, so a hot
-    group never gathers its rows in one task. An all-missing column (or group) stays missing.
+    The minimum is one partial aggregate, used as a scalar subquery or, per group, joined back, so a hot group
+    never gathers its rows in one task. An all-missing column (or group) stays missing.
     """
     if by:
         mins = df.groupBy(*by).agg(F.min(col).alias("_fill_min"))
         out = join_null_safe(df, mins, by)
     else:
-        mins = df.agg(F.min(col).alias("_fill_min"))
-        out = df.crossJoin(F.broadcast(mins))  # exactly one row
+        out = df.withColumn("_fill_min", df.agg(F.min(col)).scalar())
     if flag:
         out = out.withColumn(flag, F.col(col).isNull() & F.col("_fill_min").isNotNull())
     return out.withColumn(col, F.coalesce(F.col(col), F.col("_fill_min"))).drop("_fill_min")
@@ -116,7 +115,7 @@ def _fill_min_from(target: DataFrame, source: DataFrame, col: str, scope, flag)
         mins = source.groupBy(*scope).agg(F.min(col).alias("_fill_min"))
         out = join_null_safe(target, mins, scope)
     else:
-        out = target.crossJoin(F.broadcast(source.agg(F.min(col).alias("_fill_min"))))  # exactly one row
+        out = target.withColumn("_fill_min", source.agg(F.min(col)).scalar())
     if flag:
         out = out.withColumn(flag, F.col(col).isNull() & F.col("_fill_min").isNotNull())
     return out.withColumn(col, F.coalesce(F.col(col), F.col("_fill_min"))).drop("_fill_min")

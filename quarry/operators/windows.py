@@ -45,14 +45,18 @@ def ordered_lag(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: s
 
     Rows are range-partitioned on ``keys + order`` so that a hot key spans many slices. Inside a slice the lag
     is a window over ``(keys, slice)``; the first row of each slice takes the last value of the key's previous
-    slice from a per-slice summary (one row per key and slice). Both branches read the same range shuffle,
-    which Spark reuses, so slice numbers agree.
+    slice from a per-slice summary (one row per key and slice). The tagged rows are checkpointed to the shared
+    checkpoint folder first: range bounds are sampled per execution, so both branches must read one
+    materialised copy for their slice numbers to agree, and the copy also cuts the lineage.
     """
+    from quarry.session import work_root
+
+    work_root(df.sparkSession)
     sort_cols = [*keys, *order]
     spread = df.repartitionByRange(slices, *sort_cols) if slices else df.repartitionByRange(*sort_cols)
     tagged = spread.sortWithinPartitions(*sort_cols).withColumns(
         {"_slice": F.spark_partition_id(), "_pos": F.monotonically_increasing_id()}
-    )
+    ).checkpoint(eager=True)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy("_pos")
     rows = tagged.withColumn(out, F.lag(col).over(in_slice)).withColumn("_first", F.row_number().over(in_slice) == 1)
     summary = tagged.groupBy(*keys, "_slice").agg(F.max_by(F.col(col), F.col("_pos")).alias("_last"))
