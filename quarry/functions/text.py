@@ -33,3 +33,10 @@ def replace_text(c, pairs: Sequence[tuple[str, str]]) -> Column:
     for old, new in pairs:
         out = F.replace(out, F.lit(old), F.lit(new))
     return out
+
+
+def with_audit_stamp(df, at_col: str = "changed_at", by_col: str = "changed_by", at=None, by=None):
+    """Stamp rows with the current timestamp and user, or with the given values (for reproducible runs)."""
+    stamp_at = F.lit(at).cast("timestamp_ntz") if at is not None else F.localtimestamp()
+    stamp_by = F.lit(by) if by is not None else F.current_user()
+    return df.withColumns({at_col: stamp_at, by_col: stamp_by})

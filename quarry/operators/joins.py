@@ -20,3 +20,20 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     if how in ("left_semi", "left_anti", "semi", "anti", "leftsemi", "leftanti"):
         return out
     return out.drop(*[f"_r_{k}" for k in keys])
+
+
+def semi_join(df: DataFrame, keys_df: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key occurs in ``keys_df`` (membership in a computed key set)."""
+    return df.join(keys_df.select(*on), on=list(on), how="left_semi")
+
+
+def align_aggregates(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Put two per-key aggregates side by side; a key absent on one side gets NULLs there."""
+    return left.join(right, on=list(keys), how="full_outer")
+
+
+def with_related_count(df: DataFrame, other: DataFrame, key: str, name: str) -> DataFrame:
+    """Add the number of ``other`` rows sharing the key (0 when none): a pre-aggregate joined back, not a
+    correlated subquery per row."""
+    counts = other.groupBy(key).agg(F.count(F.lit(1)).alias(name))
+    return df.join(counts, on=key, how="left").fillna({name: 0})

@@ -132,3 +132,40 @@ def test_gate_raises_and_writes_nothing(spark, scratch):
     import os
 
     assert not os.path.exists(f"{scratch}/out")
+
+
+def test_sql_functions_match_the_jobs(spark, sf001):
+    from quarry.plans import bookstore
+    from quarry.plans.sql_functions import register_bookstore_functions
+
+    register_bookstore_functions(spark, sf001)
+    by_job = {r.genre_id: r.avg_price for r in bookstore.genre_average_price(spark, sf001).collect()}
+    for genre_id, expected in by_job.items():
+        assert spark.sql(f"select avg_price_by_genre({genre_id})").first()[0] == expected
+    top = [r.book_id for r in bookstore.top_books_by_genre_revenue(spark, sf001, 2, 4).orderBy("rank").collect()]
+    assert [r.book_id for r in spark.sql("select * from top_n_books_by_genre(2, 4)").collect()] == top
+
+
+def test_join_helpers(spark):
+    from quarry.operators import joins
+
+    a = spark.createDataFrame([(1, 10), (2, 20), (None, 30)], "k bigint, v bigint")
+    b = spark.createDataFrame([(2, 5), (3, 6)], "k bigint, w bigint")
+    assert sorted(r.k for r in joins.semi_join(a, b, ["k"]).collect()) == [2]
+    aligned = {r.k: (r.v, r.w) for r in joins.align_aggregates(a.dropna(), b, ["k"]).collect()}
+    assert aligned == {1: (10, None), 2: (20, 5), 3: (None, 6)}
+    counted = {r.k: r.n for r in joins.with_related_count(a.dropna(), b.union(b), "k", "n").collect()}
+    assert counted == {1: 0, 2: 2}
+
+
+def test_layer_tables_and_sql_over_view(spark, scratch):
+    from quarry.sources import catalog
+
+    names = catalog.create_layer_tables(
+        spark, "quarry_layers", {"bronze": ("id bigint, name string", f"{scratch}/bronze"), "silver": ("id bigint", f"{scratch}/silver")}
+    )
+    assert {"bronze", "silver"} <= set(names)
+    spark.createDataFrame([(1, "a")], "id bigint, name string").write.insertInto("quarry_layers.bronze")
+    assert spark.table("quarry_layers.bronze").count() == 1
+    got = catalog.sql_over_view(spark.range(5), "numbers", "select sum(id) as s from numbers").first().s
+    assert got == 10
