@@ -132,11 +132,13 @@ from genres left join s using (genre_id)
 def top_books_by_genre_revenue(spark: SparkSession, tables_dir: str, genre_id: int = 1, n: int = 5) -> DataFrame:
     """The top ``n`` books of a genre by revenue at current prices (unsold books never appear)."""
     books = _t(spark, tables_dir, "books").filter(F.col("genre_id") == genre_id).select("book_id", "price")
-    sales = _t(spark, tables_dir, "bookstore_sales").select("book_id", "quantity")
-    revenue = (
-        sales.join(books, on="book_id", how="inner")
-        .groupBy("book_id")
-        .agg(F.sum(F.col("price") * F.col("quantity").cast("decimal(20,0)")).cast("decimal(38,2)").alias("total_revenue"))
+    # every sale of a book uses its one current price, so revenue = price x total quantity: sales are reduced
+    # to one row per book (combined map-side) before the join, and a bestseller never travels row by row
+    sold = _t(spark, tables_dir, "bookstore_sales").groupBy("book_id").agg(
+        F.sum(F.col("quantity").cast("decimal(38,0)")).alias("_units")
+    )
+    revenue = sold.join(books, on="book_id", how="inner").select(
+        "book_id", (F.col("price") * F.col("_units")).cast("decimal(38,2)").alias("total_revenue")
     )
     top = topk.top_n(revenue, [F.col("total_revenue").desc_nulls_first(), F.col("book_id").asc()], n, "rank")
     return top.select("rank", "book_id", "total_revenue")

@@ -25,11 +25,10 @@ TOP_N_BOOKS_BY_GENRE = """
 CREATE OR REPLACE TEMPORARY FUNCTION top_n_books_by_genre(g BIGINT, n INT) RETURNS TABLE (book_id BIGINT)
 RETURN
   SELECT book_id FROM (
-    SELECT b.book_id,
-           ROW_NUMBER() OVER (ORDER BY SUM(b.price * s.quantity) DESC NULLS FIRST, b.book_id) AS position
-    FROM quarry_books b JOIN quarry_bookstore_sales s ON s.book_id = b.book_id
-    WHERE b.genre_id = g
-    GROUP BY b.book_id)
+    SELECT b.book_id, ROW_NUMBER() OVER (ORDER BY b.price * s.units DESC NULLS FIRST, b.book_id) AS position
+    FROM quarry_books b
+    JOIN (SELECT book_id, SUM(quantity) AS units FROM quarry_bookstore_sales GROUP BY book_id) s ON s.book_id = b.book_id
+    WHERE b.genre_id = g)
   WHERE position <= n
 """
 

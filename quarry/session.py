@@ -50,3 +50,21 @@ def work_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new, unique output folder for one run of ``job`` under the shared work folder."""
     return f"{work_root(spark)}/quarry-runs/{job}/{uuid.uuid4().hex}"
+
+
+def scaled_conf(input_bytes: int, total_cores: int, partition_bytes: int = 256 * 1024**2) -> dict:
+    """Settings sized to the input: scan splits and initial shuffle partitions near ``partition_bytes`` each
+    (at least two per core), with adaptive execution coalescing toward that size and splitting skewed joins.
+
+    For 100 TB on 1000 executors of 8 cores this gives about 400,000 initial shuffle partitions, which
+    adaptive execution then merges; pass the result as ``conf`` to :func:`build_session`.
+    """
+    partitions = max(2 * total_cores, -(-input_bytes // partition_bytes))
+    return {
+        "spark.sql.files.maxPartitionBytes": str(min(partition_bytes, 512 * 1024**2)),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(partition_bytes),
+        "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": str(2 * partition_bytes),
+    }
