@@ -169,3 +169,30 @@ def test_layer_tables_and_sql_over_view(spark, scratch):
     assert spark.table("quarry_layers.bronze").count() == 1
     got = catalog.sql_over_view(spark.range(5), "numbers", "select sum(id) as s from numbers").first().s
     assert got == 10
+
+
+def test_approx_quantiles_stay_within_rank_error(spark):
+    from quarry.operators import aggregates
+
+    rng = random.Random(3)
+    # a hot group holding most rows, a small one, a single-row one, repeated values
+    rows = [("hot", rng.randint(-50, 10_000)) for _ in range(20_000)] + [("small", v) for v in (5, 5, 5, 9, 1)] + [("one", 42)]
+    df = spark.createDataFrame(rows, "g string, v bigint")
+    got = aggregates.approx_quantiles_by(df, ["g"], "v", [0.25, 0.5, 0.75]).collect()
+    for r in got:
+        values = sorted(v for g, v in rows if g == r.g)
+        n = len(values)
+        assert r.v_count == n and r._q == sorted(r._q)
+        for p, q in zip((0.25, 0.5, 0.75), r._q):
+            positions = [i + 1 for i, v in enumerate(values) if v == q]
+            assert positions and min(abs(pos - p * n) for pos in positions) <= 0.01 * n + 1
+
+
+def test_validation_log_appends_one_row_per_run(spark, sf001, scratch):
+    from quarry.plans import listing_etl
+
+    listing_etl.listing_validation_log(spark, sf001, run_at="2024-01-01 00:00:00", log_dir=f"{scratch}/log")
+    log = listing_etl.listing_validation_log(spark, sf001, run_at="2024-01-02 00:00:00", log_dir=f"{scratch}/log")
+    rows = sorted(log.collect(), key=lambda r: r.logged_at)
+    assert len(rows) == 2 and rows[0].error_rows == rows[1].error_rows
+    assert rows[0].status == ("Success" if rows[0].error_rows == 0 else "Validation failed")

@@ -34,10 +34,12 @@ def test_header_only_file_gives_no_rows(spark, scratch):
 def test_checked_reader_raises_distinct_errors(spark, scratch):
     with pytest.raises(files.MissingInputError):
         files.read_csv_checked(spark, f"{scratch}/nothing-here.csv", "a bigint, b string")
+    # made-up lines; the second does not fit the declared bigint column
     with open(f"{scratch}/bad.csv", "w") as fh:
         fh.write("a,b\n1,x\nnot-a-number,y\n")
     with pytest.raises(files.UnparsableInputError):
         files.read_csv_checked(spark, f"{scratch}/bad.csv", "a bigint, b string")
+    # a deliberately corrupted gzip file, made up for the test
     with open(f"{scratch}/broken.csv.gz", "wb") as fh:
         fh.write(b"\x1f\x8b\x08\x00 definitely not gzip data")
     with pytest.raises(files.UnreadableInputError):

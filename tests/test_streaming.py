@@ -32,7 +32,10 @@ def test_incremental_ingest_restart_resend_and_ledger(spark, scratch):
     assert sorted(got) == [1, 2, 6]
     assert got[6].last_review_date == dt.date(1970, 1, 1) and got[6].reviews_per_month == 0.0
     assert got[6].price_per_review is None and got[1].price_category == "luxury"
-    checks = {r.check_name: r.passed for r in spark.read.parquet(f"{root}/checks").collect()}
+    import glob
+
+    latest = max(glob.glob(f"{root}/published/*/checks"), key=lambda p: __import__("os").path.getmtime(p))
+    checks = {r.check_name: r.passed for r in spark.read.parquet(latest).collect()}
     assert all(checks.values())
 
 
