@@ -93,3 +93,66 @@ d as (select *, datediff('day', path_date, file_time::date) as delay_days,
       from p where path_date is not null)
 select file_name, path_date, file_time, delay_days, overtaken from d where delay_days > 0 or overtaken
 """
+
+
+def double_postings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listings posted again under a new id: same host, position, room type and price as another id.
+
+    For each listing key with more than one id, every id other than the key's first (earliest-arriving file,
+    then smallest id) is reported once with the id it duplicates. Ids are first reduced to one row per
+    (key, id) by a partial aggregate, so repeated snapshots of a listing never travel row by row.
+    """
+    from quarry.operators import cleaning
+    from quarry.operators.joins import join_null_safe
+
+    key = list(cleaning.LISTING_KEY)
+    rows = read_table(spark, tables_dir, "raw_listings")
+    ids = rows.groupBy(*key, "id").agg(F.min(F.struct("file_time", "file_name")).alias("_first"))
+    ids = ids.select(*key, "id", F.col("_first.file_time").alias("first_seen"), F.col("_first.file_name").alias("first_file"))
+    kept = cleaning.keep_first(ids, key, [F.col("first_seen"), F.col("first_file"), F.col("id")]).select(
+        *key, F.col("id").alias("kept_id")
+    )
+    out = join_null_safe(ids, kept, key, how="inner").filter(F.col("id") != F.col("kept_id"))
+    return out.select(*key, "id", "kept_id", "first_seen", "first_file")
+
+
+DOUBLE_POSTINGS_SQL = """
+with i as (select host_id, latitude, longitude, room_type, price, id, min(file_time) as first_seen,
+             arg_min(file_name, (file_time, file_name)) as first_file
+           from raw_listings group by all),
+k as (select *, row_number() over (partition by host_id, latitude, longitude, room_type, price
+        order by first_seen, first_file, id) as rn from i),
+w as (select host_id, latitude, longitude, room_type, price, id as kept_id from k where rn = 1)
+select i.host_id, i.latitude, i.longitude, i.room_type, i.price, i.id, w.kept_id, i.first_seen, i.first_file
+from i join w on i.host_id is not distinct from w.host_id and i.latitude is not distinct from w.latitude
+  and i.longitude is not distinct from w.longitude and i.room_type is not distinct from w.room_type
+  and i.price is not distinct from w.price
+where i.id <> w.kept_id
+"""
+
+
+def listing_price_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every change of a listing's price between consecutive snapshots, in file arrival order.
+
+    A listing's snapshots are its rows ordered by file_time, file_name, then the price itself (two rows of one
+    listing in one file count as two snapshots). A row whose price differs from the previous snapshot's,
+    NULL included, gives one change row. The previous price comes from :func:`windows.ordered_lag`, which
+    stays balanced when one listing recurs in very many files.
+    """
+    from quarry.operators import windows
+
+    rows = read_table(spark, tables_dir, "raw_listings").select("id", "file_time", "file_name", "price")
+    # the lagged struct is NULL only for a listing's first snapshot, even where the previous price is NULL
+    snap = rows.withColumn("_snap", F.struct(F.col("price").alias("price")))
+    lagged = windows.ordered_lag(snap, ["id"], ["file_time", "file_name", "price"], "_snap", "_prev")
+    changed = lagged.filter(F.col("_prev").isNotNull() & ~F.col("_prev.price").eqNullSafe(F.col("price")))
+    return changed.select("id", "file_name", "file_time", F.col("_prev.price").alias("old_price"), F.col("price").alias("new_price"))
+
+
+LISTING_PRICE_CHANGES_SQL = """
+with l as (select id, file_name, file_time, price,
+             lag(price) over w as old_price, lag(true) over w as has_prev
+           from raw_listings window w as (partition by id order by file_time, file_name, price nulls first))
+select id, file_name, file_time, old_price, price as new_price from l
+where has_prev and old_price is distinct from price
+"""

@@ -16,6 +16,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
+    # checkpoint files of frames that are no longer referenced are removed by Spark itself
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 
