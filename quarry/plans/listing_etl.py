@@ -67,11 +67,17 @@ def process_listing_rows(rows: DataFrame) -> DataFrame:
     return enrich_listings(cleaned).select(*[c.split(" ")[0] for c in PROCESSED_COLUMNS.split(", ")], "file_time")
 
 
-def new_keys(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Rows whose listing key (NULLs matching) no stored row has."""
-    from quarry.operators.setops import new_keys_only
+def new_keys(rows: DataFrame, stored: DataFrame, max_broadcast_keys: int | None = None) -> DataFrame:
+    """Rows whose listing key (NULLs matching) no stored row has.
 
-    return new_keys_only(rows, stored, cleaning.LISTING_KEY)
+    ``max_broadcast_keys`` enables the bounded form for a small ``rows`` (a micro-batch against all history):
+    see :func:`quarry.operators.setops.new_keys_against_history`.
+    """
+    from quarry.operators.setops import new_keys_against_history, new_keys_only
+
+    if max_broadcast_keys is None:
+        return new_keys_only(rows, stored, cleaning.LISTING_KEY)
+    return new_keys_against_history(rows, stored, cleaning.LISTING_KEY, max_broadcast_keys)
 
 
 def winner_order(df: DataFrame):

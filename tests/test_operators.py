@@ -196,3 +196,13 @@ def test_validation_log_appends_one_row_per_run(spark, sf001, scratch):
     rows = sorted(log.collect(), key=lambda r: r.logged_at)
     assert len(rows) == 2 and rows[0].error_rows == rows[1].error_rows
     assert rows[0].status == ("Success" if rows[0].error_rows == 0 else "Validation failed")
+
+
+@pytest.mark.parametrize("bound", [0, 100])
+def test_new_keys_against_history_both_paths(spark, bound):
+    from quarry.operators.setops import new_keys_against_history
+
+    history = spark.createDataFrame([(1, "a"), (2, None), (3, "c")], "k bigint, r string")
+    new = spark.createDataFrame([(1, "a", 10), (2, None, 11), (2, "b", 12), (4, None, 13)], "k bigint, r string, v bigint")
+    got = sorted(r.v for r in new_keys_against_history(new, history, ["k", "r"], max_broadcast_keys=bound).collect())
+    assert got == [12, 13]
