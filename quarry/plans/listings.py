@@ -36,6 +36,7 @@ def _analysis(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def prepared_listings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The prepared listing rows (names filled, categories added, zero prices blanked), without saving them."""
     return conform(cleaning.prepare_listings(_listings(spark, tables_dir)), PREPARED_COLUMNS)
 
 
