@@ -39,9 +39,10 @@ def to_cents(c, exact: bool = False) -> Column:
 def truncate_places(c, places: int) -> Column:
     """Cut toward zero to ``places`` decimals, working on the double's shortest decimal text (0.29 stays 0.29)."""
     c = _col(c)
-    exact = c.cast("string").cast("decimal(38,18)")
+    # beyond 20 integer digits (or for infinities and NaN) there is nothing to cut, so the value is kept
+    exact = c.cast("string").try_cast("decimal(38,18)")
     cut = F.when(exact >= 0, F.floor(exact, places)).otherwise(F.ceil(exact, places))
-    return F.when(F.isnan(c), c).otherwise(cut.cast("double"))
+    return F.when(exact.isNull(), c).otherwise(cut.cast("double"))
 
 
 def round_money(c, scale: int = 2, precision: int = 10) -> Column:

@@ -16,10 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 
-def column_function(fn: Callable[[Column], Column]) -> Callable[[Column], Column]:
-    return fn
-
-
 def value_function(fn: Callable[[object], object], return_type: DataType | str) -> Callable[[Column], Column]:
     """Wrap a plain Python function of one value as a column function (a pandas UDF; NULL in gives NULL out).
 

@@ -7,7 +7,6 @@ compute what those runs produce once every file is in.
 
 from __future__ import annotations
 
-import datetime as dt
 import logging
 
 from pyspark.sql import DataFrame, SparkSession, Window

@@ -70,3 +70,10 @@ def test_composite_label_and_changed(spark):
     assert [r[0] for r in df.select(text.composite_label(["a", "b"])).collect()] == ["1-female", None]
     df = spark.createDataFrame([("x", "x"), ("x", "X"), (None, None), (None, "x"), ("x ", "x")], "a string, b string")
     assert [r[0] for r in df.select(text.changed("a", "b")).collect()] == [False, True, False, True, True]
+
+
+def test_truncation_extremes(spark):
+    values = [1e-7, 47.360839999, 1e20, 1.5e300, float("nan"), None, -0.0000019]
+    got = _one(spark, values, "v double", numeric.truncate_places("v", 6))
+    assert got[0] == 0.0 and got[1] == 47.360839 and got[2] == 1e20 and got[3] == 1.5e300
+    assert got[4] != got[4] and got[5] is None and got[6] == -0.000001
