@@ -156,3 +156,29 @@ with l as (select id, file_name, file_time, price,
 select id, file_name, file_time, old_price, price as new_price from l
 where has_prev and old_price is distinct from price
 """
+
+
+def host_listing_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per host: the listing count the source last reported, the distinct listings received, and the gap.
+
+    ``reported_listings`` is calculated_host_listings_count on the host's latest-arriving row that reports one
+    (file_time, then file_name, then largest id; NULL if no row does); ``distinct_listings`` counts the host's
+    distinct ids over all files. Both are partial aggregates, so a host owning a large share of the rows is
+    combined map-side.
+    """
+    rows = read_table(spark, tables_dir, "raw_listings")
+    reported = F.col("calculated_host_listings_count")
+    latest = F.when(reported.isNotNull(), F.struct("file_time", "file_name", "id"))
+    per_host = rows.groupBy("host_id").agg(
+        F.max_by(reported, latest).alias("reported_listings"),
+        F.count_distinct("id").alias("distinct_listings"),
+    )
+    return per_host.withColumn("difference", F.col("distinct_listings") - F.col("reported_listings"))
+
+
+HOST_LISTING_COUNTS_SQL = """
+select host_id, arg_max(calculated_host_listings_count, (file_time, file_name, id)) as reported_listings,
+  count(distinct id) as distinct_listings,
+  count(distinct id) - arg_max(calculated_host_listings_count, (file_time, file_name, id)) as difference
+from raw_listings group by 1
+"""
