@@ -563,7 +563,8 @@ def listing_database_load(spark: SparkSession, tables_dir: str, url: str | None
     rows = cleaned_for_load(_raw(spark, tables_dir))
     # databases hold no NaN: a NaN double is stored as NULL
     rows = rows.withColumns({c: numeric.nan_to_null(c) for c in ("latitude", "longitude", "reviews_per_month")})
-    url = url or jdbc.embedded_url(f"quarry_{run_dir(spark, 'db').rsplit('/', 1)[-1]}")
+    embedded = None if url else f"quarry_{run_dir(spark, 'db').rsplit('/', 1)[-1]}"
+    url = url or jdbc.embedded_url(embedded)
     # the JDBC writer runs outside SQL metrics, so rows sent are counted by a column-pruned scan
     written = rows.count()
     jdbc.write_jdbc(rows, url, table)
@@ -574,6 +575,8 @@ def listing_database_load(spark: SparkSession, tables_dir: str, url: str | None
         'select count(*) as loaded_rows, sum(case when "price" is null or "minimum_nights" is null '
         f'or "availability_365" is null then 1 else 0 end) as null_critical_rows from {table}',
     ).collect()[0]
+    if embedded:
+        jdbc.drop_embedded(spark, embedded)
     return spark.createDataFrame(
         [(int(written), int(counts[0]), int(counts[1] or 0))], "written_rows bigint, loaded_rows bigint, null_critical_rows bigint"
     )
