@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from quarry.sources.tables import RAW_LISTINGS
@@ -84,3 +85,23 @@ def test_bronze_to_silver_restates_imputed_dates(spark, scratch):
     assert sorted(silver) == [1, 2, 3]
     assert silver[2].last_review == dt.date(2019, 7, 4) and silver[2].date_imputed
     assert not silver[1].date_imputed
+
+
+def test_layered_rebuild_once_then_stream_and_restate(spark, scratch):
+    from quarry.operators.quality import ConstraintViolation
+
+    landing, root = f"{scratch}/landing", f"{scratch}/layered"
+    land(landing, "a.csv", [row(1, "a.csv", at(1), last="2021-03-01"), row(2, "a.csv", at(1), last=None, host=2)], 1)
+    first = {r.id: r for r in streams.layered(spark, landing, root).collect()}
+    assert first[2].last_review == dt.date(2021, 3, 1) and first[2].date_imputed
+    # a later file brings an earlier date: the rebuilt row's imputed date is restated, nothing is appended twice
+    land(landing, "b.csv", [row(3, "b.csv", at(2), last="2018-01-01", host=3), row(4, "b.csv", at(2), price=0, host=4)], 2)
+    second = {r.id: r for r in streams.layered(spark, landing, root).collect()}
+    assert sorted(second) == [1, 2, 3]
+    assert second[2].last_review == dt.date(2018, 1, 1) and not second[1].date_imputed
+    # a file breaking silver's constraints stops the stream before its rows are written
+    land(landing, "c.csv", [row(5, "c.csv", at(3), host=5, nights=None)], 3)
+    with pytest.raises(Exception) as stopped:
+        streams.layered(spark, landing, root)
+    assert "minimum_nights_not_null" in str(stopped.value) or isinstance(stopped.value, ConstraintViolation)
+    assert sorted(r.id for r in streams.read_layered_silver(spark, root).collect()) == [1, 2, 3]
