@@ -456,16 +456,34 @@ def staged_outcome(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def staged_listing_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_at=None) -> DataFrame:
-    """Stage files with a batch id, move successful batches to history, leave failed ones pending, log the run."""
+    """One scheduled run of the staged load: stage new files with a batch id, move successful pending batches
+    to history, leave failed ones pending, and log the run.
+
+    Rerunning on the same ``out_dir`` (a daily schedule) stages only files not staged before, numbering their
+    batches after the existing ones, and processes only batches not yet in history, so no batch is appended
+    twice. Layout: ``staging/batch_no=N``, ``history/batch_no=N``, ``pending`` (failed batches of this run),
+    ``validation_log``.
+    """
+    from quarry.sources.tables import path_exists
+
     root = out_dir or run_dir(spark, "staged_listing_load")
     raw = _raw(spark, tables_dir)
-    positions = file_positions(raw).select(*ARRIVAL, "batch_no")
-    staged = raw.join(positions, on=ARRIVAL, how="inner")
-    staged.write.mode("errorifexists").partitionBy("batch_no").parquet(f"{root}/staging")
+    staged_before = spark.read.parquet(f"{root}/staging") if path_exists(spark, f"{root}/staging") else None
+    if staged_before is not None:
+        raw = raw.join(staged_before.select("file_name").distinct(), on="file_name", how="left_anti")
+        offset = staged_before.agg(F.coalesce(F.max("batch_no"), F.lit(0))).scalar()
+    else:
+        offset = F.lit(0)
+    positions = file_positions(raw).select(*ARRIVAL, (F.col("batch_no") + offset).alias("batch_no"))
+    raw.join(positions, on=ARRIVAL, how="inner").write.mode("append").partitionBy("batch_no").parquet(f"{root}/staging")
     staging = spark.read.parquet(f"{root}/staging")
+    if path_exists(spark, f"{root}/history"):
+        staging = staging.join(spark.read.parquet(f"{root}/history").select("batch_no").distinct(), on="batch_no", how="left_anti")
     history, failed = staged_outcome(staging)
-    history.join(positions.drop("file_time"), on="file_name").write.mode("append").partitionBy("batch_no").parquet(f"{root}/history")
-    failed.write.parquet(f"{root}/pending")
+    history.join(staging.select("file_name", "batch_no").distinct(), on="file_name").write.mode("append").partitionBy(
+        "batch_no"
+    ).parquet(f"{root}/history")
+    failed.write.mode("append").parquet(f"{root}/pending")
     stored = spark.read.parquet(f"{root}/history")
     at = F.lit(str(run_at)).cast("timestamp_ntz") if run_at else F.localtimestamp()
     quality.validation_status(stored, CRITICAL, at).write.mode("append").parquet(f"{root}/validation_log")

@@ -105,3 +105,16 @@ def test_layered_rebuild_once_then_stream_and_restate(spark, scratch):
         streams.layered(spark, landing, root)
     assert "minimum_nights_not_null" in str(stopped.value) or isinstance(stopped.value, ConstraintViolation)
     assert sorted(r.id for r in streams.read_layered_silver(spark, root).collect()) == [1, 2, 3]
+
+
+def test_staged_load_reruns_append_each_batch_once(spark, scratch, sf001):
+    from quarry.plans import listing_etl
+
+    out = f"{scratch}/staged"
+    first = listing_etl.staged_listing_load(spark, sf001, out_dir=out, run_at="2024-01-01 00:00:00").count()
+    second = listing_etl.staged_listing_load(spark, sf001, out_dir=out, run_at="2024-01-02 00:00:00").count()
+    assert first == second > 0
+    log = spark.read.parquet(f"{out}/validation_log").collect()
+    assert len(log) == 2
+    staged_files = spark.read.parquet(f"{out}/staging").select("file_name", "batch_no").distinct()
+    assert staged_files.count() == staged_files.select("batch_no").distinct().count()
