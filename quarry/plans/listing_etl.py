@@ -67,7 +67,7 @@ def process_listing_rows(rows: DataFrame) -> DataFrame:
 
 
 def new_keys(rows: DataFrame, stored: DataFrame, max_broadcast_keys: int | None = None) -> DataFrame:
-    """Rows whose listing key (NULLs matching) no stored row has.
+    """Rows whose listing key (NULLs matching) no stored row has; ``rows`` holds one row per key.
 
     ``max_broadcast_keys`` enables the bounded form for a small ``rows`` (a micro-batch against all history):
     see :func:`quarry.operators.setops.new_keys_against_history`.
@@ -76,7 +76,7 @@ def new_keys(rows: DataFrame, stored: DataFrame, max_broadcast_keys: int | None
 
     if max_broadcast_keys is None:
         return new_keys_only(rows, stored, cleaning.LISTING_KEY)
-    return new_keys_against_history(rows, stored, cleaning.LISTING_KEY, max_broadcast_keys)
+    return new_keys_against_history(rows, stored, cleaning.LISTING_KEY, max_broadcast_keys, keys_distinct=True)
 
 
 def winner_order(df: DataFrame):
