@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from quarry.operators import changes, topk, windows
 from quarry.session import run_dir
-from quarry.sources.tables import conform, read_table
+from quarry.sources.files import read_back
+from quarry.sources.tables import SCHEMAS, conform, read_table
+
+SALES = SCHEMAS["bookstore_sales"]
 
 
 def _t(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -71,7 +74,7 @@ def bulk_reprice_genre(
     new = changes.update_prices(_t(spark, tables_dir, "books"), genre_id, percentage_change)
     path = out_dir or run_dir(spark, "bulk_reprice_genre")
     conform(new, BOOK_COLUMNS + ", updated boolean").write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return read_back(spark, path, BOOK_COLUMNS + ", updated boolean")
 
 
 BULK_REPRICE_GENRE_SQL = """
@@ -88,7 +91,7 @@ def backdate_customer_join_dates(spark: SparkSession, tables_dir: str, out_dir:
     new = new.select("customer_id", "first_name", "last_name", "email", "join_date", "changed")
     path = out_dir or run_dir(spark, "backdate_customer_join_dates")
     new.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return read_back(spark, path, new)
 
 
 BACKDATE_CUSTOMER_JOIN_DATES_SQL = """
@@ -209,8 +212,8 @@ def archive_old_sales(
 
     moved = f"{root}/split/archived=true"
     if path_exists(spark, moved):
-        spark.read.parquet(moved).write.mode("append").parquet(f"{root}/sales_archive")
-    out = spark.read.parquet(f"{root}/split")
+        spark.read.schema(SALES).parquet(moved).write.mode("append").parquet(f"{root}/sales_archive")
+    out = read_back(spark, f"{root}/split", SALES + ", archived boolean")
     return out.select("sale_id", "book_id", "customer_id", "quantity", "sale_date", F.col("archived").cast("boolean"))
 
 

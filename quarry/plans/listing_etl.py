@@ -132,7 +132,7 @@ def mean_price_by_area_room_report(processed: DataFrame) -> DataFrame:
 def _report(spark, df, job, order, out_dir):
     path = out_dir or run_dir(spark, job)
     files.write_report(df, path, order)
-    return spark.read.parquet(path)
+    return files.read_back(spark, path, df)
 
 
 def listings_per_area(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -245,32 +245,69 @@ def one_copy_wins(df: DataFrame, key: str, flag: str) -> DataFrame:
 
 
 def listing_batch_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Clean each file, export it as CSV, load it into an id-keyed table rejecting duplicates, reconcile counts."""
+    """Clean each file, export it as CSV, load it into an id-keyed table rejecting duplicates, reconcile counts.
+
+    Each file is one run. Rerunning on the same ``out_dir`` (a daily schedule) handles only files with no
+    recorded run, and an id already in the keyed table rejects the new row as a duplicate. The check against
+    the keyed table broadcasts this run's ids behind a size bound, so the table is scanned but not shuffled.
+    Layout: ``keyed`` (loaded rows), ``rejected`` (id, file_name, reason), ``runs`` (per-file counts and
+    status), ``export`` (CSV with a header), ``staging/<run>`` (this call's cleaned rows).
+    """
+    import uuid
+
+    from quarry.operators.setops import new_keys_against_history
+    from quarry.sources.tables import path_exists
+
     root = out_dir or run_dir(spark, "listing_batch_load")
-    cleaned, failed = batch_load_runs(_raw(spark, tables_dir))
-    cleaned.write.mode("errorifexists").parquet(f"{root}/cleaned")
-    failed.write.parquet(f"{root}/failed_runs")
-    cleaned, failed = spark.read.parquet(f"{root}/cleaned"), spark.read.parquet(f"{root}/failed_runs")
+    raw = _raw(spark, tables_dir)
+    if path_exists(spark, f"{root}/runs"):
+        runs_done = files.read_back(spark, f"{root}/runs", "file_name string")
+        raw = raw.join(runs_done.distinct(), on="file_name", how="left_anti")
+    stage = f"{root}/staging/{uuid.uuid4().hex}"
+    cleaned, failed = batch_load_runs(raw)
+    cleaned.write.parquet(f"{stage}/cleaned")
+    failed.write.parquet(f"{stage}/failed_runs")
+    # staged folders are read back under their schemas: a run with nothing new writes empty folders
+    staged_cols = CLEAN_COLUMNS + ", file_name string, file_time timestamp_ntz"
+    cleaned = spark.read.schema(staged_cols).parquet(f"{stage}/cleaned")
+    failed = spark.read.schema("file_name string, malformed_dates bigint").parquet(f"{stage}/failed_runs")
     out_cols = [c.split(" ")[0] for c in CLEAN_COLUMNS.split(", ")]
-    files.write_csv(cleaned.select(*out_cols, "file_name"), f"{root}/export")
-    batch_load_outcome(cleaned).write.partitionBy("loaded").parquet(f"{root}/outcome")
-    outcome = spark.read.parquet(f"{root}/outcome").withColumn("loaded", F.col("loaded").cast("boolean"))
-    outcome.filter(~F.col("loaded")).select("id", "file_name", F.lit("duplicate_id").alias("reason")).write.parquet(
-        f"{root}/rejected"
-    )
-    runs = outcome.groupBy("file_name").agg(
+    files.write_csv(cleaned.select(*out_cols, "file_name"), f"{root}/export", mode="append")
+    batch_load_outcome(cleaned).write.partitionBy("loaded").parquet(f"{stage}/outcome")
+    outcome = spark.read.schema(staged_cols + ", loaded boolean").parquet(f"{stage}/outcome")
+    winners = outcome.filter(F.col("loaded"))
+    if path_exists(spark, f"{root}/keyed"):
+        keyed = spark.read.schema(CLEAN_COLUMNS).parquet(f"{root}/keyed")
+        fresh = new_keys_against_history(winners, keyed, ["id"], keys_distinct=True).select("id", "file_name")
+        winners = winners.join(fresh, on=["id", "file_name"], how="left_semi")
+    winners = winners.select("id", "file_name").withColumn("_keep", F.lit(True))
+    outcome = outcome.join(winners, on=["id", "file_name"], how="left").withColumn(
+        "loaded", F.col("loaded") & F.coalesce(F.col("_keep"), F.lit(False))
+    ).drop("_keep")
+    outcome.write.partitionBy("loaded").parquet(f"{stage}/final")
+    final = spark.read.schema(staged_cols + ", loaded boolean").parquet(f"{stage}/final")
+    conform(final.filter(F.col("loaded")), CLEAN_COLUMNS).write.mode("append").parquet(f"{root}/keyed")
+    final.filter(~F.col("loaded")).select("id", "file_name", F.lit("duplicate_id").alias("reason")).write.mode(
+        "append"
+    ).parquet(f"{root}/rejected")
+    critical_null = F.col("price").isNull() | F.col("minimum_nights").isNull() | F.col("availability_365").isNull()
+    runs = final.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("cleaned_rows"),
         F.count_if(F.col("loaded")).alias("loaded_rows"),
-        F.count_if(F.col("loaded") & (F.col("price").isNull() | F.col("minimum_nights").isNull() | F.col("availability_365").isNull())).alias("null_critical_rows"),
+        F.count_if(F.col("loaded") & critical_null).alias("null_critical_rows"),
     )
     runs = runs.withColumn(
         "status",
         F.when((F.col("cleaned_rows") == F.col("loaded_rows")) & (F.col("null_critical_rows") == 0), "passed").otherwise("failed"),
     ).unionByName(
-        failed.select("file_name", *[F.lit(None).cast("bigint").alias(c) for c in ("cleaned_rows", "loaded_rows", "null_critical_rows")], F.lit("failed_unreadable_date").alias("status"))
+        failed.select(
+            "file_name",
+            *[F.lit(None).cast("bigint").alias(c) for c in ("cleaned_rows", "loaded_rows", "null_critical_rows")],
+            F.lit("failed_unreadable_date").alias("status"),
+        )
     )
-    runs.write.parquet(f"{root}/runs")
-    return conform(outcome.filter(F.col("loaded")), CLEAN_COLUMNS)
+    runs.write.mode("append").parquet(f"{root}/runs")
+    return spark.read.schema(CLEAN_COLUMNS).parquet(f"{root}/keyed")
 
 
 LISTING_BATCH_LOAD_SQL = f"""
@@ -318,10 +355,10 @@ def per_file_listing_load(spark: SparkSession, tables_dir: str, out_dir: str | N
     root = out_dir or run_dir(spark, "per_file_listing_load")
     raw = _raw(spark, tables_dir)
     raw.write.mode("append").parquet(f"{root}/raw")
-    accepted, refused = per_file_outcome(spark.read.parquet(f"{root}/raw"))
+    accepted, refused = per_file_outcome(files.read_back(spark, f"{root}/raw", RAW_LISTINGS))
     refused.write.mode("append").parquet(f"{root}/refused_files")
     accepted.write.mode("append").parquet(f"{root}/clean")
-    return spark.read.parquet(f"{root}/clean")
+    return files.read_back(spark, f"{root}/clean", CLEAN_COLUMNS + ", file_name string")
 
 
 PER_FILE_LISTING_LOAD_SQL = f"""
@@ -358,14 +395,14 @@ def publish_if_valid(df: DataFrame, path: str, constraints: dict) -> DataFrame:
     counts = quality.constraint_counts(df, constraints)
     quality.enforce(counts)
     df.write.mode("errorifexists").parquet(path)
-    return df.sparkSession.read.parquet(path)
+    return files.read_back(df.sparkSession, path, df)
 
 
 def layered_listing_etl(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bronze holds every row; silver is rebuilt from it and published only if its constraints hold."""
     root = out_dir or run_dir(spark, "layered_listing_etl")
     _raw(spark, tables_dir).write.mode("errorifexists").parquet(f"{root}/bronze")
-    bronze = spark.read.parquet(f"{root}/bronze")
+    bronze = files.read_back(spark, f"{root}/bronze", RAW_LISTINGS)
     return publish_if_valid(silver_rows(bronze), f"{root}/silver", silver_constraints())
 
 
@@ -396,17 +433,17 @@ def listing_expectations_etl(spark: SparkSession, tables_dir: str, out_dir: str
     """Write bronze, silver and constrained silver, and the rows dropped per named rule."""
     root = out_dir or run_dir(spark, "listing_expectations_etl")
     _raw(spark, tables_dir).write.mode("errorifexists").parquet(f"{root}/bronze")
-    bronze = spark.read.parquet(f"{root}/bronze")
+    bronze = files.read_back(spark, f"{root}/bronze", RAW_LISTINGS)
     silver, constrained = expectation_tables(bronze)
     silver.write.parquet(f"{root}/silver")
-    silver = spark.read.parquet(f"{root}/silver")
+    silver = files.read_back(spark, f"{root}/silver", CLEAN_COLUMNS)
     constrained = quality.expect_or_drop(silver, constrained_expectations())
     constrained.write.parquet(f"{root}/silver_constrained")
     dropped = quality.rule_counts(bronze, silver_expectations()).withColumn("table", F.lit("silver")).unionByName(
         quality.rule_counts(silver, constrained_expectations()).withColumn("table", F.lit("silver_constrained"))
     )
     dropped.filter(F.col("rule_name") != "any").write.parquet(f"{root}/dropped_per_rule")
-    return spark.read.parquet(f"{root}/silver_constrained")
+    return files.read_back(spark, f"{root}/silver_constrained", CLEAN_COLUMNS)
 
 
 LISTING_EXPECTATIONS_ETL_SQL = f"""
@@ -468,7 +505,9 @@ def staged_listing_load(spark: SparkSession, tables_dir: str, out_dir: str | Non
 
     root = out_dir or run_dir(spark, "staged_listing_load")
     raw = _raw(spark, tables_dir)
-    staged_before = spark.read.parquet(f"{root}/staging") if path_exists(spark, f"{root}/staging") else None
+    staging_cols = RAW_LISTINGS + ", batch_no bigint"
+    history_cols = CLEAN_COLUMNS + ", file_name string, batch_no bigint"
+    staged_before = files.read_back(spark, f"{root}/staging", staging_cols) if path_exists(spark, f"{root}/staging") else None
     if staged_before is not None:
         raw = raw.join(staged_before.select("file_name").distinct(), on="file_name", how="left_anti")
         offset = staged_before.agg(F.coalesce(F.max("batch_no"), F.lit(0))).scalar()
@@ -476,15 +515,16 @@ def staged_listing_load(spark: SparkSession, tables_dir: str, out_dir: str | Non
         offset = F.lit(0)
     positions = file_positions(raw).select(*ARRIVAL, (F.col("batch_no") + offset).alias("batch_no"))
     raw.join(positions, on=ARRIVAL, how="inner").write.mode("append").partitionBy("batch_no").parquet(f"{root}/staging")
-    staging = spark.read.parquet(f"{root}/staging")
+    staging = files.read_back(spark, f"{root}/staging", staging_cols)
     if path_exists(spark, f"{root}/history"):
-        staging = staging.join(spark.read.parquet(f"{root}/history").select("batch_no").distinct(), on="batch_no", how="left_anti")
+        moved = files.read_back(spark, f"{root}/history", history_cols).select("batch_no").distinct()
+        staging = staging.join(moved, on="batch_no", how="left_anti")
     history, failed = staged_outcome(staging)
     history.join(staging.select("file_name", "batch_no").distinct(), on="file_name").write.mode("append").partitionBy(
         "batch_no"
     ).parquet(f"{root}/history")
     failed.write.mode("append").parquet(f"{root}/pending")
-    stored = spark.read.parquet(f"{root}/history")
+    stored = files.read_back(spark, f"{root}/history", history_cols)
     at = F.lit(str(run_at)).cast("timestamp_ntz") if run_at else F.localtimestamp()
     quality.validation_status(stored, CRITICAL, at).write.mode("append").parquet(f"{root}/validation_log")
     return conform(stored, CLEAN_COLUMNS + ", file_name string")
@@ -536,7 +576,7 @@ def tolerant_listing_load(spark: SparkSession, tables_dir: str, out_dir: str | N
     """
     root = out_dir or run_dir(spark, "tolerant_listing_load")
     tolerant_outcome(_raw(spark, tables_dir)).write.mode("errorifexists").partitionBy("status").parquet(root)
-    return spark.read.parquet(root).select("id", "file_name", "status", "reason")
+    return files.read_back(spark, root, RAW_LISTINGS + ", reason string, status string").select("id", "file_name", "status", "reason")
 
 
 TOLERANT_LISTING_LOAD_SQL = f"""
@@ -662,7 +702,7 @@ def listing_validation_log(spark: SparkSession, tables_dir: str, run_at=None, lo
     row = quality.validation_status(_raw(spark, tables_dir), CRITICAL, at)
     path = log_dir or run_dir(spark, "listing_validation_log")
     row.write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+    return files.read_back(spark, path, "logged_at timestamp_ntz, error_rows bigint, status string")
 
 
 DEFAULT_AS_OF = "2024-01-01 00:00:00"

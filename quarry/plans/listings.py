@@ -336,7 +336,7 @@ def malformed_review_dates(spark: SparkSession, tables_dir: str, out_dir: str |
     bad = df.filter(dates.is_malformed_date("last_review")).select("id", "file_name", "file_time", "last_review")
     path = out_dir or run_dir(spark, "malformed_review_dates")
     bad.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return files.read_back(spark, path, bad)
 
 
 MALFORMED_REVIEW_DATES_SQL = f"""

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import categories, text
 from quarry.session import run_dir
+from quarry.sources.files import read_back
 from quarry.sources.tables import read_table
 
 
@@ -40,7 +41,7 @@ def survival_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
     report = by_age.unionByName(by_class_sex).withColumn("survival_rate", _rate(F.col("survived"), F.col("total")))
     path = out_dir or run_dir(spark, "survival_report")
     report.write.mode("errorifexists").partitionBy("grouping").parquet(path)
-    return spark.read.parquet(path).select("grouping", "group_label", "survived", "total", "survival_rate")
+    return read_back(spark, path, report).select("grouping", "group_label", "survived", "total", "survival_rate")
 
 
 SURVIVAL_REPORT_SQL = """

@@ -98,3 +98,12 @@ def write_report(df: DataFrame, path: str, order: Sequence[Column] | None = None
     if order:
         one = one.sortWithinPartitions(*order)
     one.write.mode(mode).parquet(path)
+
+
+def read_back(spark: SparkSession, path: str, schema: str | StructType | DataFrame) -> DataFrame:
+    """Read Parquet a job just wrote under the schema it wrote, so an empty result reads back as empty rows
+    instead of failing schema inference."""
+    if isinstance(schema, DataFrame):
+        schema = schema.schema
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    return spark.read.schema(struct).parquet(path)

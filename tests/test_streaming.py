@@ -118,3 +118,23 @@ def test_staged_load_reruns_append_each_batch_once(spark, scratch, sf001):
     assert len(log) == 2
     staged_files = spark.read.parquet(f"{out}/staging").select("file_name", "batch_no").distinct()
     assert staged_files.count() == staged_files.select("batch_no").distinct().count()
+
+
+def test_batch_load_in_two_scheduled_runs_equals_one(spark, scratch, sf001):
+    import os
+
+    from quarry.plans import listing_etl
+    from quarry.sources.tables import read_table
+
+    raw = read_table(spark, sf001, "raw_listings")
+    cut = sorted(r.file_time for r in raw.select("file_time").distinct().collect())[20]
+    early = f"{scratch}/early"
+    os.makedirs(early)
+    raw.filter(F.col("file_time") < cut).write.parquet(f"{early}/raw_listings.parquet")
+    listing_etl.listing_batch_load(spark, early, out_dir=f"{scratch}/two")
+    twice = listing_etl.listing_batch_load(spark, sf001, out_dir=f"{scratch}/two")
+    once = listing_etl.listing_batch_load(spark, sf001, out_dir=f"{scratch}/one")
+    assert twice.count() == once.count() > 0
+    assert twice.exceptAll(once).count() == 0 and once.exceptAll(twice).count() == 0
+    again = listing_etl.listing_batch_load(spark, sf001, out_dir=f"{scratch}/one")
+    assert again.count() == once.count()
