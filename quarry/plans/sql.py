@@ -1,4 +1,4 @@
-"""SQL fragments shared by the reference queries that state each job's result for DuckDB."""
+"""SQL fragments shared by the statements of each job's result, run in DuckDB by the tests."""
 
 # last_review read as a date only when it is a real calendar day written exactly YYYY-MM-DD
 ISO_DATE = (

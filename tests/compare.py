@@ -1,4 +1,4 @@
-"""Bag-of-rows comparison between a Spark result and a DuckDB reference query over the same tables."""
+"""Bag-of-rows comparison between a Spark result and an SQL statement of the same result, run in DuckDB over the same tables."""
 
 from __future__ import annotations
 
