@@ -221,3 +221,45 @@ ARCHIVE_OLD_SALES_SQL = """
 select sale_id, book_id, customer_id, quantity, sale_date, coalesce(sale_date < current_date, false) as archived
 from bookstore_sales
 """
+
+
+def customer_lifetime_value(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per bookstore customer: revenue at current book prices, sale count, and first and last purchase dates.
+
+    Sales are first reduced to one row per (customer, book) with the units bought (combined map-side), then
+    priced by joining the books table; a sale of a book without a price (or of an unknown book) adds to the
+    sale count but not to revenue. Every customer appears; one with no sales has revenue 0 and no dates.
+    """
+    sales = _t(spark, tables_dir, "bookstore_sales")
+    per_book = sales.groupBy("customer_id", "book_id").agg(
+        F.sum(F.col("quantity").cast("decimal(38,0)")).alias("_units"),
+        F.count(F.lit(1)).alias("_sales"),
+        F.min("sale_date").alias("_first"),
+        F.max("sale_date").alias("_last"),
+    )
+    priced = per_book.join(_t(spark, tables_dir, "books").select("book_id", "price"), on="book_id", how="left")
+    per_customer = priced.groupBy("customer_id").agg(
+        F.sum(F.col("price") * F.col("_units")).cast("decimal(38,2)").alias("revenue"),
+        F.sum("_sales").alias("sale_count"),
+        F.min("_first").alias("first_purchase"),
+        F.max("_last").alias("last_purchase"),
+    )
+    customers = _t(spark, tables_dir, "bookstore_customers").select("customer_id")
+    out = customers.join(per_customer, on="customer_id", how="left")
+    return out.select(
+        "customer_id",
+        F.coalesce(F.col("revenue"), F.lit(0).cast("decimal(38,2)")).alias("revenue"),
+        F.coalesce(F.col("sale_count"), F.lit(0)).cast("bigint").alias("sale_count"),
+        "first_purchase",
+        "last_purchase",
+    )
+
+
+CUSTOMER_LIFETIME_VALUE_SQL = """
+with s as (select s.customer_id, sum(b.price * s.quantity) as revenue, count(*) as sale_count,
+             min(s.sale_date) as first_purchase, max(s.sale_date) as last_purchase
+           from bookstore_sales s left join books b using (book_id) group by 1)
+select c.customer_id, coalesce(s.revenue, 0)::decimal(38,2) as revenue, coalesce(s.sale_count, 0) as sale_count,
+  s.first_purchase, s.last_purchase
+from bookstore_customers c left join s using (customer_id)
+"""

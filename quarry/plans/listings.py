@@ -577,3 +577,34 @@ def approx_price_quartiles_by_area(spark: SparkSession, tables_dir: str, accurac
         F.col("_q")[2].cast("bigint").alias("q3"),
         F.col("price_count").cast("bigint"),
     )
+
+
+def neighbourhood_price_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listing rows priced outside the 1.5 interquartile-range fences of their neighbourhood, with the fences.
+
+    Quartiles are exact per neighbourhood (one aggregate pass), as in the box-plot figures; the fence table
+    (one row per neighbourhood) is joined back to the rows. A price of 0 counts as missing and is never an
+    outlier.
+    """
+    df = _analysis(spark, tables_dir).filter(F.col("neighbourhood").isNotNull() & F.col("price").isNotNull())
+    q = df.groupBy("neighbourhood").agg(
+        F.percentile(F.col("price").cast("double"), F.array(F.lit(0.25), F.lit(0.75))).alias("_q")
+    )
+    fences = q.select(
+        "neighbourhood",
+        (F.col("_q")[0] - 1.5 * (F.col("_q")[1] - F.col("_q")[0])).alias("lower_fence"),
+        (F.col("_q")[1] + 1.5 * (F.col("_q")[1] - F.col("_q")[0])).alias("upper_fence"),
+    )
+    rows = df.select("id", "file_name", "neighbourhood", "price").join(fences, on="neighbourhood", how="inner")
+    out = rows.filter((F.col("price") < F.col("lower_fence")) | (F.col("price") > F.col("upper_fence")))
+    return out.select("id", "file_name", "neighbourhood", "price", "lower_fence", "upper_fence")
+
+
+NEIGHBOURHOOD_PRICE_OUTLIERS_SQL = f"""
+with p as (select id, file_name, neighbourhood, {PRICE0} as price from raw_listings
+           where neighbourhood is not null and price is not null and price <> 0),
+q as (select neighbourhood, quantile_cont(price, 0.25) as q1, quantile_cont(price, 0.75) as q3 from p group by 1),
+f as (select neighbourhood, q1 - 1.5 * (q3 - q1) as lower_fence, q3 + 1.5 * (q3 - q1) as upper_fence from q)
+select id, file_name, neighbourhood, price, lower_fence, upper_fence from p join f using (neighbourhood)
+where price < lower_fence or price > upper_fence
+"""
