@@ -22,11 +22,9 @@ _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2 to the 64
 
 @lru_cache(maxsize=2)
 def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
-    with np.errstate(over="ignore"):
-        return tuple(
-            np.cumprod(np.concatenate([[1], np.full(n - 1, base, np.uint64)]).astype(np.uint64), dtype=np.uint64)
-            for base in (_BASE, pow(_BASE, -1, 2**64))
-        )
+    both = np.full((2, n), 1, np.uint64)
+    both[0, 1:], both[1, 1:] = _BASE, pow(_BASE, -1, 2**64)
+    return tuple(np.cumprod(both, axis=1, dtype=np.uint64))
 
 
 def mix(h: np.ndarray) -> np.ndarray:
@@ -65,7 +63,7 @@ class Words:
         return _LOWER[self.bytes[self.start[i] : self.end[i]]].tobytes()
 
 
-def pieces(texts: pa.Array, most_bytes: int = 1 << 21) -> Iterator[tuple[int, pa.Array]]:
+def pieces(texts: pa.Array, most_bytes: int = 1 << 18) -> Iterator[tuple[int, pa.Array]]:
     """Consecutive slices of at most ``most_bytes`` (or one text) with their positions, to bound working memory."""
     if isinstance(texts, pa.ChunkedArray):
         texts = texts.combine_chunks()
