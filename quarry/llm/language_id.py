@@ -16,6 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.llm.mixing import few_rows
 from quarry.llm.words import pieces
 
 UNKNOWN = "und"
@@ -141,7 +142,7 @@ def fit(labelled: DataFrame, text: str = "text", lang: str = "lang", sample_byte
     rows = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).dropna()
     sizes = rows.groupBy("lang").agg(F.sum(F.octet_length("text")).alias("bytes"))
     place = F.shiftrightunsigned(F.xxhash64("text"), 32) / F.lit(2.0**32)
-    sample = rows.join(sizes, "lang").filter(place * F.col("bytes") < sample_bytes).select("text", "lang")
+    sample = rows.join(few_rows(sizes), "lang").filter(place * F.col("bytes") < sample_bytes).select("text", "lang")
     grams = sample.mapInArrow(_count_runs, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     return ContextTrees(grams.toPandas())
 
