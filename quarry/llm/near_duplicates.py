@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quarry.llm.components import connected_components
+from quarry.llm.components import connected_components, few_tasks
 from quarry.llm.words import Words, mix, pieces
 from quarry.session import work_root
 
@@ -144,6 +144,8 @@ def similar_groups(sketches: DataFrame, texts: DataFrame, least: float, turns: i
     """
     counts = sketches.groupBy("sketch").agg(F.count("*").alias("n")).filter("n > 1")
     shared = sketches.join(counts, "sketch").checkpoint()
+    rows = shared.count()
+    shared = few_tasks(shared, rows)
     bodies = texts.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")).checkpoint()
     groups = tried = None
     for turn in range(turns):
@@ -152,7 +154,7 @@ def similar_groups(sketches: DataFrame, texts: DataFrame, least: float, turns: i
         else:
             placed = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
         pairs = candidate_pairs(placed, turn)
-        pairs = (pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti")).checkpoint()
+        pairs = few_tasks(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), rows).checkpoint()
         sides = pairs.join(bodies.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
         sides = sides.join(bodies.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
         links = sides.mapInArrow(_verify(least), "a binary, b binary").checkpoint()
