@@ -33,6 +33,8 @@ class ContextTrees:
 
     def __init__(self, grams: pd.DataFrame, least: int = 4):
         self.languages = sorted(grams["lang"].unique())
+        if not self.languages:
+            return
         runs = grams["gram"].to_numpy(np.uint32)
         quad = np.stack([(runs >> s & 255).astype(np.int64) for s in (24, 16, 8, 0)], 1) if len(runs) else np.zeros((0, 4), np.int64)
         seen = np.unique(quad)
