@@ -7,6 +7,7 @@ location; nothing overwrites its own input.
 
 from __future__ import annotations
 
+from decimal import ROUND_CEILING, ROUND_HALF_UP, Decimal
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -90,13 +91,26 @@ def audit_changes(
     )
 
 
+def raises_that_matter(factor: str, cap: str) -> int:
+    """After how many raises every price is past the cap or no longer changes.
+
+    Rounding keeps prices in order, so the slowest is the smallest one that a raise still moves; a factor below
+    1 takes longest from the cap down.
+    """
+    rate, most, cent = Decimal(factor), Decimal(cap), Decimal("0.01")
+    price = most if rate < 1 else (Decimal("0.005") / (rate - 1)).quantize(cent, ROUND_CEILING) if rate > 1 else Decimal(0)
+    steps = 1
+    while price <= most and (after := (price * rate).quantize(cent, ROUND_HALF_UP)) != price:
+        price, steps = after, steps + 1
+    return steps
+
+
 def compound_raises(price: Column, steps: Column, factor: str = "1.10", cap: str = PRICE_CAP) -> Column:
     """Apply ``steps`` raises by ``factor``, rounding to cents at every step; NULL once a step passes the cap.
 
-    Any price of at least 0.05 in magnitude passes the cap within 230 raises, and smaller prices are fixed
-    points of the rounding, so folding over at most 300 steps gives the same result as all of them.
+    Raises beyond :func:`raises_that_matter` change nothing, so no more are folded over.
     """
-    bounded = F.least(steps, F.lit(300)).cast("int")
+    bounded = F.least(steps, F.lit(raises_that_matter(factor, cap))).cast("int")
     start = price.cast("decimal(20,2)")
     factor_dec = F.lit(factor).cast("decimal(4,2)")
     cap_dec = F.lit(cap).cast("decimal(20,2)")

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from quarry.operators import changes, topk, windows
 from quarry.session import run_dir
 from quarry.sources.files import read_back
-from quarry.sources.tables import SCHEMAS, conform, read_table
+from quarry.sources.tables import SCHEMAS, conform, path_exists, read_parquet, read_table
 
 SALES = SCHEMAS["bookstore_sales"]
 
@@ -201,19 +201,22 @@ def archive_old_sales(
 ) -> DataFrame:
     """Flag sales strictly before ``cutoff``; archived and live rows are written from one pass.
 
-    The flagged sales are written once, partitioned by ``archived``: the ``archived=true`` folder is appended
-    to the archive table and the ``archived=false`` folder is the new live sales table.
+    Each run writes ``split/run=N`` with the rows it archived (``archived=true``) and the new live table
+    (``archived=false``). A later run on the same folder starts from the last live table, so it archives only what
+    is left; a run that stopped before it was complete is written anew. The archive is all runs' archived rows.
     """
     cutoff = cutoff or dt.date.today()
-    flagged = changes.flag_before(_t(spark, tables_dir, "bookstore_sales"), "sale_date", cutoff, "archived")
     root = out_dir or run_dir(spark, "archive_old_sales")
-    flagged.write.mode("errorifexists").partitionBy("archived").parquet(f"{root}/split")
-    from quarry.sources.tables import path_exists
-
-    moved = f"{root}/split/archived=true"
-    if path_exists(spark, moved):
-        spark.read.schema(SALES).parquet(moved).write.mode("append").parquet(f"{root}/sales_archive")
-    out = read_back(spark, f"{root}/split", SALES + ", archived boolean")
+    run = 0
+    while path_exists(spark, f"{root}/split/run={run}/_SUCCESS"):
+        run += 1
+    if run:
+        sales = read_parquet(spark, f"{root}/split/run={run - 1}/archived=false", SALES)
+    else:
+        sales = _t(spark, tables_dir, "bookstore_sales")
+    flagged = changes.flag_before(sales, "sale_date", cutoff, "archived")
+    flagged.write.mode("overwrite").partitionBy("archived").parquet(f"{root}/split/run={run}")
+    out = read_back(spark, f"{root}/split/run={run}", SALES + ", archived boolean")
     return out.select("sale_id", "book_id", "customer_id", "quantity", "sale_date", F.col("archived").cast("boolean"))
 
 

@@ -17,7 +17,7 @@ from quarry.operators import changes, cleaning, quality, topk
 from quarry.plans.sql import ISO_DATE
 from quarry.session import run_dir
 from quarry.sources import files, jdbc
-from quarry.sources.tables import LISTING_COLUMNS, RAW_LISTINGS, conform, read_table
+from quarry.sources.tables import LISTING_COLUMNS, RAW_LISTINGS, conform, read_parquet, read_table
 
 log = logging.getLogger(__name__)
 
@@ -169,9 +169,14 @@ MEAN_PRICE_BY_AREA_ROOM_SQL = (
 
 
 def skip_processed_files(spark: SparkSession, tables_dir: str, ledger_dir: str | None = None) -> DataFrame:
-    """Rows of files not yet in the ledger; the newly handled file names are appended to a ledger table."""
-    fresh = skip_handled_files(_raw(spark, tables_dir), _ledger(spark, tables_dir))
+    """Rows of files in neither ledger: the given table, and the names that earlier runs left in ``ledger_dir``.
+
+    The newly handled names are appended there. The ledger is read as it was before this run, so the result stays
+    the same when it is evaluated again.
+    """
     path = ledger_dir or run_dir(spark, "file_ledger")
+    handled = _ledger(spark, tables_dir).select("file_name").unionByName(read_parquet(spark, path, "file_name string"))
+    fresh = skip_handled_files(_raw(spark, tables_dir), handled)
     fresh.select("file_name").distinct().write.mode("append").parquet(path)
     return fresh.select(*[c.split(" ")[0] for c in RAW_LISTINGS.split(", ")])
 
@@ -717,12 +722,17 @@ LISTING_TABLE_AS_OF_SQL = f"select * from raw_listings where file_time <= timest
 
 
 def changes_since_offset(spark: SparkSession, tables_dir: str, since=DEFAULT_AS_OF, offset_dir: str | None = None) -> DataFrame:
-    """Rows appended after the consumer's offset; the new offset (newest load time read) is stored."""
-    fresh = changes.changes_since(_raw(spark, tables_dir), "file_time", since)
-    newest = fresh.agg(F.max("file_time").alias("offset"))
-    newest.select(F.coalesce("offset", F.lit(str(since)).cast("timestamp_ntz")).alias("offset")).write.mode(
-        "overwrite"
-    ).parquet(offset_dir or run_dir(spark, "changes_since_offset"))
+    """Rows appended after the consumer's offset: the newest one stored in ``offset_dir``, else ``since``.
+
+    The rows are written out first and the new offset (their newest load time) is stored after that, so a run
+    that stops in between is repeated and loses nothing.
+    """
+    offset_dir = offset_dir or run_dir(spark, "offsets")
+    stored = read_parquet(spark, offset_dir, "offset timestamp_ntz").agg(F.max("offset")).first()[0]
+    out = run_dir(spark, "changes_since_offset")
+    changes.changes_since(_raw(spark, tables_dir), "file_time", stored or since).write.parquet(out)
+    fresh = files.read_back(spark, out, RAW_LISTINGS)
+    fresh.agg(F.max("file_time").alias("offset")).filter("offset is not null").write.mode("append").parquet(offset_dir)
     return fresh
 
 
