@@ -50,7 +50,7 @@ class ItemAutomaton:
                         self.short[state] = need
         self.above = [self._leaks_above(s) for s in range(len(self.next))]
         pairs = [w for _, words in items for w in zip(words, words[1:])]
-        hashes = lambda ws: Words(pa.array([w.decode() for w in ws], pa.string())).hash
+        hashes = lambda ws: Words(pa.array([w.decode() for w in ws], pa.string())).hash
         self.vocabulary = np.unique(hashes({w for _, words in items for w in words})) if items else np.zeros(0, np.uint64)
         self.pairs = np.unique(pair_hash(hashes([a for a, _ in pairs]), hashes([b for _, b in pairs]))) if pairs else np.zeros(0, np.uint64)
 
@@ -145,7 +145,7 @@ def _search(automaton: ItemAutomaton, texts: pa.Array) -> pa.StructArray:
         items[t] |= found
         edge = np.flatnonzero(np.diff(np.concatenate([[0], hit, [0]])))
         base = words.edges[t]
-        at = lambda byte: len(words.bytes[base:byte].tobytes().decode())  # noqa: B023, E731 - code points before a byte
+        at = lambda byte: len(words.bytes[base:byte].tobytes().decode())  # code points before a byte
         spans[t] += [{"start": at(words.start[a + i]), "end": at(words.end[a + j - 1])} for i, j in zip(edge[::2], edge[1::2])]
     return pa.StructArray.from_arrays(
         [
