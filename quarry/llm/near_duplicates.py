@@ -3,17 +3,20 @@
 A text is seen as its runs of five words, each labelled with how often it has occurred before. For each of
 several hash functions the runs with the smallest hashes are put in text order; texts that agree in such a sketch
 are candidates. Unlike a plain MinHash, sketches tell apart texts with the same sentences in another order.
-Candidates are verified by aligning their runs within the band that the required similarity allows.
+A text's outline, 128 bits each of which depends on a few of its runs, puts the likeliest candidates side by side
+and shows most of the others to be too different. What is left is verified by aligning the runs within the band
+that the required similarity allows.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components, few_tasks
@@ -23,14 +26,16 @@ from quarry.session import work_root
 RUN = 5  # words
 SKETCHES = 16
 SAMPLED = 3  # runs in a sketch
+NEIGHBOURS = 3  # texts before it that each text is compared with, per sketch and order
+ORDERS = 12  # in which the texts of a sketch are sorted, per turn after the first
+MOST_DIFFERENT = 36  # outline bits; a similarity of 0.8 gives 13 on average, and more than 36 once in ten million pairs
 SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
-def labelled_runs(texts: pa.Array, repeats: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the runs of all texts in text order, and the number of the first run of each text.
+def labelled_runs(texts: pa.Array) -> tuple[list[np.ndarray], list[np.ndarray]]:
+    """Hashes of the runs of each text in text order: all, labelled by occurrence, and the first occurrences alone.
 
-    A text of fewer words, but not none, is one run. Equal runs of a text get different hashes by occurrence, or
-    only the first is returned if ``repeats`` is false.
+    A text of fewer words, but not none, is one run.
     """
     words = Words(texts)
     counts = np.diff(words.first)
@@ -49,9 +54,9 @@ def labelled_runs(texts: pa.Array, repeats: bool = True) -> tuple[np.ndarray, np
     at = np.arange(len(ranked))
     nth = np.empty(len(ranked), np.uint64)
     nth[order] = at - np.maximum.accumulate(np.where(fresh, at, 0))
-    if not repeats:
-        runs, owner, nth = runs[nth == 0], owner[nth == 0], nth[nth == 0]
-    return np.where(nth > 0, mix(runs + nth), runs), np.searchsorted(owner, np.arange(len(texts) + 1))
+    new, ends = nth == 0, np.arange(1, len(texts))
+    labelled = np.where(new, runs, mix(runs + nth))
+    return np.split(labelled, np.searchsorted(owner, ends)), np.split(runs[new], np.searchsorted(owner[new], ends))
 
 
 def sketches_of(runs: np.ndarray) -> np.ndarray:
@@ -67,15 +72,29 @@ def sketches_of(runs: np.ndarray) -> np.ndarray:
     return out
 
 
+def outline_of(runs: np.ndarray) -> np.ndarray:
+    """128 bits as two numbers. A run's hash says which bit it belongs to; the smallest hash there sets it. So two
+    texts differ in no more bits than they have runs that the other lacks."""
+    ranked = np.sort(runs)
+    places = (ranked >> np.uint64(57)).astype(np.int64)
+    fresh = np.ones(len(places), bool)
+    fresh[1:] = places[1:] != places[:-1]
+    bits = np.zeros(128, np.uint8)
+    bits[places[fresh]] = ranked[fresh] & np.uint64(1)
+    return np.packbits(bits).view(np.int64)
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at, texts in pieces(batch.column(1)):
-            runs, first = labelled_runs(texts)
-            worded = np.flatnonzero(np.diff(first))
-            found = [sketches_of(runs[first[i] : first[i + 1]]) for i in worded]
-            keys = batch.column(0).take(pa.array(np.repeat(worded + at, SKETCHES)))
-            values = np.concatenate(found).view(np.int64) if found else np.zeros(0, np.int64)
-            yield pa.RecordBatch.from_arrays([keys, pa.array(values)], ["node", "sketch"])
+            labelled, distinct = labelled_runs(texts)
+            worded = [i for i, runs in enumerate(distinct) if len(runs)]
+            sketches = np.array([sketches_of(labelled[i]) for i in worded], np.uint64).reshape(-1).view(np.int64)
+            outlines = np.array([outline_of(distinct[i]) for i in worded], np.int64).reshape(-1, 2)
+            sizes = np.array([len(distinct[i]) for i in worded], np.int64)
+            keys = batch.column(0).take(pa.array(np.repeat(np.array(worded, np.int64) + at, SKETCHES)))
+            columns = [keys, sketches, *[np.repeat(c, SKETCHES) for c in (outlines[:, 0], outlines[:, 1], sizes)]]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "sketch", "bits_a", "bits_b", "size"])
 
 
 def aligned_share(a: np.ndarray, b: np.ndarray, least: float) -> float:
@@ -110,50 +129,65 @@ def _verify(least: float):
         for batch in batches:
             for at, texts in pieces(batch.column(2)):
                 other = batch.column(3).slice(at, len(texts))
-                a, a_first = labelled_runs(texts, repeats=False)
-                b, b_first = labelled_runs(other, repeats=False)
-                good = [
-                    aligned_share(a[a_first[i] : a_first[i + 1]], b[b_first[i] : b_first[i + 1]], least) > 0 for i in range(len(texts))
-                ]
+                good = [aligned_share(a, b, least) > 0 for a, b in zip(labelled_runs(texts)[1], labelled_runs(other)[1])]
                 yield pa.RecordBatch.from_arrays([c.slice(at, len(texts)) for c in batch.columns[:2]], ["a", "b"]).filter(pa.array(good, pa.bool_()))
 
     return check
 
 
-def candidate_pairs(shared: DataFrame, turn: int, neighbours: int = 2, most: int = 1000) -> DataFrame:
+def _neighbours(least: float):
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = None
+        for batch in batches:
+            rows = pa.Table.from_batches([batch] if before is None else [before, batch]).combine_chunks()
+            before = rows.slice(max(0, len(rows) - NEIGHBOURS)).combine_chunks().to_batches()[0] if len(rows) else None
+            sketch, home, size = (rows[c].to_numpy() for c in ("sketch", "home", "size"))
+            outline = np.stack([rows[c].to_numpy() for c in ("bits_a", "bits_b")]).view(np.uint64)
+            for step in range(1, NEIGHBOURS + 1):
+                x, y = slice(step, None), slice(None, max(0, len(rows) - step))
+                both = size[x] + size[y]
+                differ = np.bitwise_count(outline[:, x] ^ outline[:, y]).sum(axis=0)
+                fits = (differ <= MOST_DIFFERENT) & (differ * (1 + least) <= both * (1 - least) + 1e-6)
+                fits &= np.minimum(size[x], size[y]) * (1 + least) + 1e-6 >= both * least
+                at = np.flatnonzero(fits & (sketch[x] == sketch[y]) & (home[x] != home[y]))
+                yield pa.RecordBatch.from_arrays([rows["node"].take(pa.array(i)).combine_chunks() for i in (at, at + step)], ["a", "b"])
+
+    return pairs
+
+
+def candidate_pairs(shared: DataFrame, orders: Iterable[int], least: float) -> DataFrame:
     """Pairs ``a, b`` of nodes that share a sketch but no component yet.
 
-    ``shared`` holds ``sketch, n, node, component``, where n texts have the sketch. In an order that changes with
-    each ``turn``, every text meets the first of its sketch and the ``neighbours`` before it; sketches of more
-    than about ``most`` texts are ordered in parts. So pairs grow with the rows, however many texts are alike.
+    ``shared`` holds ``sketch, node, component, bits_a, bits_b, size``. For each of ``orders`` the texts of a sketch
+    are sorted by their outlines, from another bit on, and each is compared with the few before it. So pairs grow
+    with the rows, however many texts are alike, and a sketch that very many texts have is sorted by many tasks.
     """
-    placed = shared.withColumn("place", F.xxhash64("node", F.lit(turn))).withColumn("part", F.expr(f"pmod(place, n div {most} + 1)"))
-    me = F.struct("place", "node", "component")
-    firsts = placed.groupBy("sketch").agg(F.min(me).alias("first"))
-    in_order = Window.partitionBy("sketch", "part").orderBy("place")
-    others = F.array("first", *[F.lag(me, i).over(in_order) for i in range(1, neighbours + 1)])
-    pairs = placed.join(firsts, "sketch").select("node", "component", others.alias("others")).select("node", "component", F.explode("others").alias("o"))
-    return pairs.filter("component <> o.component").select(F.least("node", "o.node").alias("a"), F.greatest("node", "o.node").alias("b")).distinct()
+    sketch = F.explode(F.array(*[F.xxhash64("sketch", F.lit(order)) for order in orders]))
+    placed = shared.select("node", sketch.alias("sketch"), "bits_a", "bits_b", "size", F.xxhash64("component").alias("home"))
+    from_bit = F.expr("shiftleft(if(sketch % 2 = 0, bits_a, bits_b), cast(pmod(sketch, 61) as int))")
+    order = ["sketch", from_bit, "bits_a", "bits_b", "node"]
+    pairs = placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours(least), "a binary, b binary")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def similar_groups(sketches: DataFrame, texts: DataFrame, least: float, turns: int = 6) -> DataFrame:
+def similar_groups(sketches: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """``node, component`` for all texts linked to another one.
 
-    Comparing everyone with a few others joins most of a group at once. Those still apart meet other members in
-    the next turn, until a turn has no new pair or finds no new link (at most ``turns``).
+    Comparing everyone with a few others joins most of a group at once. Those still apart meet more members in
+    each further turn, until a turn finds no new link.
     """
-    counts = sketches.groupBy("sketch").agg(F.count("*").alias("n")).filter("n > 1")
+    counts = sketches.groupBy("sketch").agg(F.count("*").alias("n")).filter("n > 1").select("sketch")
     shared = sketches.join(counts, "sketch").checkpoint()
     rows = shared.count()
     shared = few_tasks(shared, rows)
     bodies = texts.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")).checkpoint()
     groups = tried = None
-    for turn in range(turns):
+    for turn in count():
         if groups is None:
             placed = shared.withColumn("component", F.col("node"))
         else:
             placed = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        pairs = candidate_pairs(placed, turn)
+        pairs = candidate_pairs(placed, range(turn * ORDERS, turn * ORDERS + (ORDERS if turn else 1)), least)
         pairs = few_tasks(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), rows).checkpoint()
         sides = pairs.join(bodies.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
         sides = sides.join(bodies.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
@@ -179,7 +213,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     members = docs.select(F.col(key).alias("key"), own.alias("node"))
     texts = docs.filter(F.col(text).isNotNull()).select(own.alias("node"), F.col(text).alias("text"))
     # copies have equal sketches, so one row per different text and sketch is left
-    sketches = texts.mapInArrow(_sketch, "node binary, sketch long").distinct()
+    sketches = texts.mapInArrow(_sketch, "node binary, sketch long, bits_a long, bits_b long, size long").distinct()
     groups = similar_groups(sketches, texts, least)
 
     named = members.filter("node is not null").groupBy("node").agg(F.min("key").alias("first"))
