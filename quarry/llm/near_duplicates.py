@@ -3,15 +3,15 @@
 A text is seen as its runs of five words, each labelled with how often it has occurred before. For each of
 several hash functions the runs with the smallest hashes are put in text order; texts that agree in such a sketch
 are candidates. Unlike a plain MinHash, sketches tell apart texts with the same sentences in another order.
-A text's outline, 128 bits each of which depends on a few of its runs, puts the likeliest candidates side by side
-and shows most of the others to be too different. What is left is verified by aligning the runs within the band
-that the required similarity allows.
+Sorting them by an outline, bits that each depend on a few runs, puts the likeliest ones side by side. Parity bits,
+of which every run that only one of two texts has flips one, rule out most pairs that are too different. What is
+left is verified by aligning the runs within the band that the required similarity allows.
 """
 
 from __future__ import annotations
 
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from itertools import count
 
 import numpy as np
@@ -26,9 +26,9 @@ from quarry.session import work_root
 RUN = 5  # words
 SKETCHES = 16
 SAMPLED = 3  # runs in a sketch
-NEIGHBOURS = 3  # texts before it that each text is compared with, per sketch and order
-ORDERS = 12  # in which the texts of a sketch are sorted, per turn after the first
-MOST_DIFFERENT = 36  # outline bits; a similarity of 0.8 gives 13 on average, and more than 36 once in ten million pairs
+FIRST_TURN, LATER_TURNS = (1, 3), (6, 24)  # orders of a sketch's texts, and texts before it that each one meets there
+PARITIES = [f"parity_{i}" for i in range(4)]
+FEATURES = ["outline", *PARITIES, "size"]  # of a text: whole numbers
 SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -72,16 +72,20 @@ def sketches_of(runs: np.ndarray) -> np.ndarray:
     return out
 
 
-def outline_of(runs: np.ndarray) -> np.ndarray:
-    """128 bits as two numbers. A run's hash says which bit it belongs to; the smallest hash there sets it. So two
-    texts differ in no more bits than they have runs that the other lacks."""
+def features_of(runs: np.ndarray) -> np.ndarray:
+    """Outline, parities and number of different runs.
+
+    A run's hash says which of the 64 outline bits it belongs to, and the smallest hash there sets the bit. Each of
+    the 256 parity bits tells whether an odd number of runs belong to it.
+    """
     ranked = np.sort(runs)
-    places = (ranked >> np.uint64(57)).astype(np.int64)
+    places = (ranked >> np.uint64(58)).astype(np.int64)
     fresh = np.ones(len(places), bool)
     fresh[1:] = places[1:] != places[:-1]
-    bits = np.zeros(128, np.uint8)
+    bits = np.zeros(64, np.uint8)
     bits[places[fresh]] = ranked[fresh] & np.uint64(1)
-    return np.packbits(bits).view(np.int64)
+    odd = np.bincount((runs >> np.uint64(8) & np.uint64(255)).astype(np.int64), minlength=256) & 1
+    return np.concatenate([np.packbits(bits).view(np.int64), np.packbits(odd.astype(np.uint8)).view(np.int64), [len(runs)]])
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -90,11 +94,10 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             labelled, distinct = labelled_runs(texts)
             worded = [i for i, runs in enumerate(distinct) if len(runs)]
             sketches = np.array([sketches_of(labelled[i]) for i in worded], np.uint64).reshape(-1).view(np.int64)
-            outlines = np.array([outline_of(distinct[i]) for i in worded], np.int64).reshape(-1, 2)
-            sizes = np.array([len(distinct[i]) for i in worded], np.int64)
+            features = np.array([features_of(distinct[i]) for i in worded], np.int64).reshape(-1, len(FEATURES))
             keys = batch.column(0).take(pa.array(np.repeat(np.array(worded, np.int64) + at, SKETCHES)))
-            columns = [keys, sketches, *[np.repeat(c, SKETCHES) for c in (outlines[:, 0], outlines[:, 1], sizes)]]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["node", "sketch", "bits_a", "bits_b", "size"])
+            columns = [keys, pa.array(sketches), *map(pa.array, np.repeat(features, SKETCHES, axis=0).T.copy())]
+            yield pa.RecordBatch.from_arrays(columns, ["node", "sketch", *FEATURES])
 
 
 def aligned_share(a: np.ndarray, b: np.ndarray, least: float) -> float:
@@ -135,38 +138,39 @@ def _verify(least: float):
     return check
 
 
-def _neighbours(least: float):
+def _neighbours(least: float, most: int):
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None
         for batch in batches:
             rows = pa.Table.from_batches([batch] if before is None else [before, batch]).combine_chunks()
-            before = rows.slice(max(0, len(rows) - NEIGHBOURS)).combine_chunks().to_batches()[0] if len(rows) else None
+            before = rows.slice(max(0, len(rows) - most)).combine_chunks().to_batches()[0] if len(rows) else None
             sketch, home, size = (rows[c].to_numpy() for c in ("sketch", "home", "size"))
-            outline = np.stack([rows[c].to_numpy() for c in ("bits_a", "bits_b")]).view(np.uint64)
-            for step in range(1, NEIGHBOURS + 1):
-                x, y = slice(step, None), slice(None, max(0, len(rows) - step))
-                both = size[x] + size[y]
-                differ = np.bitwise_count(outline[:, x] ^ outline[:, y]).sum(axis=0)
-                fits = (differ <= MOST_DIFFERENT) & (differ * (1 + least) <= both * (1 - least) + 1e-6)
-                fits &= np.minimum(size[x], size[y]) * (1 + least) + 1e-6 >= both * least
+            parity = np.stack([rows[c].to_numpy() for c in PARITIES]).view(np.uint64)
+            for step in range(1, min(most, len(rows) - 1) + 1):
+                x, y = slice(step, None), slice(None, -step)
+                # so many runs may be in one text alone; long texts flip bits twice, and 50 is six standard deviations
+                apart = (size[x] + size[y]) * (1 - least) / (1 + least) + 1e-6
+                flipped = np.bitwise_count(parity[:, x] ^ parity[:, y]).sum(axis=0, dtype=np.int64)
+                fits = (np.abs(size[x] - size[y]) <= apart) & (flipped <= np.minimum(apart, 128 * (1 - np.exp(-apart / 128)) + 50))
                 at = np.flatnonzero(fits & (sketch[x] == sketch[y]) & (home[x] != home[y]))
                 yield pa.RecordBatch.from_arrays([rows["node"].take(pa.array(i)).combine_chunks() for i in (at, at + step)], ["a", "b"])
 
     return pairs
 
 
-def candidate_pairs(shared: DataFrame, orders: Iterable[int], least: float) -> DataFrame:
+def candidate_pairs(shared: DataFrame, turn: int, least: float) -> DataFrame:
     """Pairs ``a, b`` of nodes that share a sketch but no component yet.
 
-    ``shared`` holds ``sketch, node, component, bits_a, bits_b, size``. For each of ``orders`` the texts of a sketch
-    are sorted by their outlines, from another bit on, and each is compared with the few before it. So pairs grow
+    ``shared`` holds ``sketch, node, component`` and the texts' features. In several orders, others in each ``turn``, the
+    texts of a sketch are sorted by their outlines, from another bit on, and each meets a few before it. So pairs grow
     with the rows, however many texts are alike, and a sketch that very many texts have is sorted by many tasks.
     """
-    sketch = F.explode(F.array(*[F.xxhash64("sketch", F.lit(order)) for order in orders]))
-    placed = shared.select("node", sketch.alias("sketch"), "bits_a", "bits_b", "size", F.xxhash64("component").alias("home"))
-    from_bit = F.expr("shiftleft(if(sketch % 2 = 0, bits_a, bits_b), cast(pmod(sketch, 61) as int))")
-    order = ["sketch", from_bit, "bits_a", "bits_b", "node"]
-    pairs = placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours(least), "a binary, b binary")
+    orders, neighbours = LATER_TURNS if turn else FIRST_TURN
+    sketch = F.explode(F.array(*[F.xxhash64("sketch", F.lit(turn), F.lit(i)) for i in range(orders)]))
+    placed = shared.select("node", sketch.alias("sketch"), *FEATURES, F.xxhash64("component").alias("home"))
+    from_bit = F.expr("shiftleft(outline, cast(pmod(sketch, 48) as int))")
+    order = ["sketch", from_bit, "outline", "node"]
+    pairs = placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours(least, neighbours), "a binary, b binary")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
@@ -187,7 +191,7 @@ def similar_groups(sketches: DataFrame, texts: DataFrame, least: float) -> DataF
             placed = shared.withColumn("component", F.col("node"))
         else:
             placed = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        pairs = candidate_pairs(placed, range(turn * ORDERS, turn * ORDERS + (ORDERS if turn else 1)), least)
+        pairs = candidate_pairs(placed, turn, least)
         pairs = few_tasks(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), rows).checkpoint()
         sides = pairs.join(bodies.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
         sides = sides.join(bodies.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
@@ -213,7 +217,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
     members = docs.select(F.col(key).alias("key"), own.alias("node"))
     texts = docs.filter(F.col(text).isNotNull()).select(own.alias("node"), F.col(text).alias("text"))
     # copies have equal sketches, so one row per different text and sketch is left
-    sketches = texts.mapInArrow(_sketch, "node binary, sketch long, bits_a long, bits_b long, size long").distinct()
+    sketches = texts.mapInArrow(_sketch, ", ".join(["node binary", "sketch long", *[f"{c} long" for c in FEATURES]])).distinct()
     groups = similar_groups(sketches, texts, least)
 
     named = members.filter("node is not null").groupBy("node").agg(F.min("key").alias("first"))
