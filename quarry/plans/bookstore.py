@@ -4,6 +4,7 @@ correction, change audit, volume repricing, sales archiving)."""
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -266,3 +267,84 @@ select c.customer_id, coalesce(s.revenue, 0)::decimal(38,2) as revenue, coalesce
   s.first_purchase, s.last_purchase
 from bookstore_customers c left join s using (customer_id)
 """
+
+
+def current_customers(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every customer's record after all saved edits, written as a new customers table.
+
+    The last edit holds the full record, so values that it blanks are blank. A customer known only from edits has
+    no join date. Applying the same edits again, or in another order, gives the same table.
+    """
+    last = _t(spark, tables_dir, "customer_edits").groupBy("customer_id").agg(
+        F.max_by(F.struct("first_name", "last_name", "email", "changed_at", "changed_by"), F.struct("changed_at", "edit_id")).alias("e")
+    )
+    customers = _t(spark, tables_dir, "bookstore_customers").withColumnRenamed("customer_id", "known_id")
+    both = customers.join(last, F.col("known_id") == F.col("customer_id"), "full")
+    record = [F.when(F.col("e").isNotNull(), F.col(f"e.{c}")).otherwise(F.col(c)).alias(c) for c in ("first_name", "last_name", "email")]
+    customer = F.coalesce("known_id", "customer_id").alias("customer_id")
+    path = out_dir or run_dir(spark, "current_customers")
+    both.select(customer, *record, "join_date", "e.changed_at", "e.changed_by").write.parquet(path)
+    return spark.read.parquet(path)
+
+
+CURRENT_CUSTOMERS_SQL = """
+with e as (select * from customer_edits qualify row_number() over (partition by customer_id order by changed_at desc, edit_id desc) = 1)
+select coalesce(c.customer_id, e.customer_id) as customer_id,
+  case when e.edit_id is null then c.first_name else e.first_name end as first_name,
+  case when e.edit_id is null then c.last_name else e.last_name end as last_name,
+  case when e.edit_id is null then c.email else e.email end as email, join_date, changed_at, changed_by
+from bookstore_customers c full join e using (customer_id)
+"""
+
+
+def monthly_genre_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sales, units and revenue at current prices per month and genre; undated sales and unknown books count too."""
+    month = F.trunc("sale_date", "month").alias("month")
+    sold = _t(spark, tables_dir, "bookstore_sales").groupBy(month, "book_id").agg(
+        F.count(F.lit(1)).alias("_sales"), F.sum(F.col("quantity").cast("decimal(38,0)")).alias("_units")
+    )
+    books = _t(spark, tables_dir, "books").select("book_id", "genre_id", "price")
+    totals = sold.join(books, on="book_id", how="left").groupBy("month", "genre_id").agg(
+        F.sum("_sales").alias("sales"),
+        F.sum("_units").cast("bigint").alias("units"),
+        F.sum(F.col("price") * F.col("_units")).cast("decimal(38,2)").alias("revenue"),
+    )
+    named = totals.join(_t(spark, tables_dir, "genres"), on="genre_id", how="left")
+    return named.select("month", "genre_id", "genre_name", "sales", "units", "revenue")
+
+
+MONTHLY_GENRE_SALES_SQL = """
+select date_trunc('month', sale_date)::date as month, genre_id, any_value(genre_name) as genre_name, count(*) as sales,
+  sum(quantity)::bigint as units, sum(price * quantity)::decimal(38,2) as revenue
+from bookstore_sales left join books using (book_id) left join genres using (genre_id) group by 1, 2
+"""
+
+
+def bookstore_broken_links(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows that point to an author, genre, book or customer that does not exist, one row per broken link."""
+    links = [
+        ("books", "book_id", "author_id", "authors"),
+        ("books", "book_id", "genre_id", "genres"),
+        ("bookstore_sales", "sale_id", "book_id", "books"),
+        ("bookstore_sales", "sale_id", "customer_id", "bookstore_customers"),
+        ("customer_edits", "edit_id", "customer_id", "bookstore_customers"),
+    ]
+    broken = []
+    for table, row_id, column, target in links:
+        rows = _t(spark, tables_dir, table).filter(F.col(column).isNotNull())
+        missing = rows.join(_t(spark, tables_dir, target).select(column), on=column, how="left_anti")
+        found = missing.select(F.lit(table).alias("table_name"), F.col(row_id).alias("row_id"), F.lit(column).alias("column_name"), F.col(column).alias("missing_id"))
+        broken.append(found.distinct() if table == "customer_edits" else found)  # edits can be delivered twice
+    return reduce(DataFrame.unionByName, broken)
+
+
+BOOKSTORE_BROKEN_LINKS_SQL = """
+select 'books' as table_name, book_id as row_id, 'author_id' as column_name, author_id as missing_id
+from books where author_id is not null and author_id not in (select author_id from authors)
+union all select 'books', book_id, 'genre_id', genre_id from books where genre_id not in (select genre_id from genres)
+union all select 'bookstore_sales', sale_id, 'book_id', book_id from bookstore_sales where book_id not in (select book_id from books)
+union all select 'bookstore_sales', sale_id, 'customer_id', customer_id from bookstore_sales
+  where customer_id not in (select customer_id from bookstore_customers)
+union all select distinct 'customer_edits', edit_id, 'customer_id', customer_id from customer_edits
+  where customer_id not in (select customer_id from bookstore_customers)
+"""

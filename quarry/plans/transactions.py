@@ -158,3 +158,62 @@ with r as (select product_id, sum(quantity * price) as product_revenue from tran
 k as (select *, row_number() over (order by product_revenue desc, encode(product_id) desc) as product_rank from r)
 select t.*, product_rank, product_revenue from transactions t join k using (product_id) where product_rank <= 5
 """
+
+
+def products_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pairs of products that share a basket: how many baskets, how often one comes with the other, and the lift
+    over chance. Lines without a quantity don't put a product into a basket."""
+    bought = _tx(spark, tables_dir).filter(F.col("quantity") > 0).select("transaction_id", "product_id").distinct()
+    other = bought.select("transaction_id", F.col("product_id").alias("product_b"))
+    pairs = bought.withColumnRenamed("product_id", "product_a").join(other, on="transaction_id").filter("product_a < product_b")
+    together = pairs.groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("baskets_together"))
+    for side in "ab":
+        counts = bought.groupBy(F.col("product_id").alias(f"product_{side}")).agg(F.count(F.lit(1)).alias(f"baskets_{side}"))
+        together = together.join(counts, on=f"product_{side}")
+    a, b, both = F.col("baskets_a"), F.col("baskets_b"), F.col("baskets_together")
+    baskets = bought.select(F.count_distinct("transaction_id")).scalar()
+    lift = both.cast("double") * baskets / (a.cast("double") * b)
+    shares = [(both / a).alias("confidence_a_to_b"), (both / b).alias("confidence_b_to_a"), lift.alias("lift")]
+    return together.select("product_a", "product_b", "baskets_a", "baskets_b", "baskets_together", *shares)
+
+
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+with l as (select distinct transaction_id, product_id from transactions where quantity > 0),
+n as (select product_id, count(*) as baskets from l group by 1),
+p as (select a.product_id as product_a, b.product_id as product_b, count(*) as baskets_together
+      from l a join l b on a.transaction_id = b.transaction_id and a.product_id < b.product_id group by 1, 2)
+select product_a, product_b, a.baskets as baskets_a, b.baskets as baskets_b, baskets_together,
+  baskets_together / a.baskets as confidence_a_to_b, baskets_together / b.baskets as confidence_b_to_a,
+  baskets_together::double * (select count(distinct transaction_id) from l) / (a.baskets::double * b.baskets) as lift
+from p join n a on a.product_id = product_a join n b on b.product_id = product_b
+"""
+
+
+def user_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per month of first purchase, how many of its users are active in each later month, idle months included."""
+    number = F.year("ts") * 12 + F.month("ts") - 1  # of the month, so that months can be subtracted
+    active = _tx(spark, tables_dir).select("user_id", number.alias("month")).distinct()
+    first = active.groupBy("user_id").agg(F.min("month").alias("cohort"))
+    later = (F.col("month") - F.col("cohort")).cast("bigint").alias("months_later")
+    counts = active.join(first, on="user_id").groupBy("cohort", later).agg(F.count(F.lit(1)).alias("active_users"))
+    cohorts = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_users"))
+    months = F.sequence(F.lit(0).cast("bigint"), (active.select(F.max("month")).scalar() - F.col("cohort")).cast("bigint"))
+    grid = cohorts.select("*", F.explode(months).alias("months_later"))
+    users = F.coalesce("active_users", F.lit(0)).cast("bigint")
+    start = F.make_date(F.floor(F.col("cohort") / 12).cast("int"), F.col("cohort") % 12 + 1, F.lit(1))
+    return grid.join(counts, on=["cohort", "months_later"], how="left").select(
+        start.alias("cohort_month"), "months_later", "cohort_users", users.alias("active_users"), (users / F.col("cohort_users")).alias("retention_rate")
+    )
+
+
+USER_RETENTION_SQL = """
+with a as (select distinct user_id, date_trunc('month', ts)::date as m from transactions),
+f as (select user_id, min(m) as cohort_month from a group by 1),
+c as (select cohort_month, count(*) as cohort_users from f group by 1),
+g as (select c.*, unnest(range(0, date_diff('month', cohort_month, (select max(m) from a)) + 1)) as months_later from c),
+n as (select cohort_month, date_diff('month', cohort_month, m) as months_later, count(*) as active_users
+      from a join f using (user_id) group by 1, 2)
+select cohort_month, months_later, cohort_users, coalesce(active_users, 0) as active_users,
+  coalesce(active_users, 0) / cohort_users as retention_rate
+from g left join n using (cohort_month, months_later)
+"""
