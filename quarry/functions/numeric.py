@@ -48,7 +48,3 @@ def truncate_places(c, places: int) -> Column:
 def round_money(c, scale: int = 2, precision: int = 10) -> Column:
     """Round half away from zero into ``decimal(precision, scale)``; NULL if it does not fit."""
     return F.round(_col(c), scale).try_cast(f"decimal({precision},{scale})")
-
-
-def is_multiple(c, n: int) -> Column:
-    return _col(c) % F.lit(n) == 0

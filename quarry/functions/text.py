@@ -27,14 +27,6 @@ def changed(a, b) -> Column:
     return ~_col(a).eqNullSafe(_col(b))
 
 
-def replace_text(c, pairs: Sequence[tuple[str, str]]) -> Column:
-    """Cast to text and apply literal replacements in order; NULL stays NULL."""
-    out = _col(c).cast("string")
-    for old, new in pairs:
-        out = F.replace(out, F.lit(old), F.lit(new))
-    return out
-
-
 def with_audit_stamp(df, at_col: str = "changed_at", by_col: str = "changed_by", at=None, by=None):
     """Stamp rows with the current timestamp and user, or with the given values (for reproducible runs)."""
     stamp_at = F.lit(at).cast("timestamp_ntz") if at is not None else F.localtimestamp()

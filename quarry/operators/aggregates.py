@@ -156,13 +156,6 @@ def predict_line_by(df: DataFrame, fit: DataFrame, keys: Sequence[str], x: str,
     )
 
 
-def rate_by(df: DataFrame, keys: Sequence[str], flag: str) -> DataFrame:
-    """Sum of a 0/1 flag, row count and their ratio per group."""
-    return df.groupBy(*keys).agg(F.sum(flag).alias(flag), F.count(F.lit(1)).alias("total")).withColumn(
-        f"{flag}_rate", F.try_divide(F.col(flag).cast("double"), F.col("total").cast("double"))
-    )
-
-
 def total_revenue(df: DataFrame, qty: str = "quantity", price: str = "price") -> DataFrame:
     return df.agg(
         F.coalesce(F.sum(F.col(qty) * F.col(price)), F.lit(0.0)).alias("total_revenue"),

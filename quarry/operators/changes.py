@@ -151,8 +151,3 @@ def table_as_of(history: DataFrame, loaded_at: str, at) -> DataFrame:
 def changes_since(history: DataFrame, loaded_at: str, since) -> DataFrame:
     """Rows loaded after the consumer's offset ``since``."""
     return history.filter(F.col(loaded_at) > F.lit(str(since)).cast("timestamp_ntz"))
-
-
-def retype_column(df: DataFrame, col: str, expr: Column) -> DataFrame:
-    """Replace a column by a new expression of another type, in place (add, fill, drop and rename in one)."""
-    return df.withColumn(col, expr)

@@ -12,16 +12,6 @@ from quarry.functions import categories, dates, numeric
 from quarry.operators.joins import join_null_safe
 
 
-def fill_constants(df: DataFrame, values: dict) -> DataFrame:
-    """Replace NULLs (and NaN in double columns) by constants; only the named columns change."""
-    return df.fillna(values)
-
-
-def null_if(df: DataFrame, col: str, value) -> DataFrame:
-    """A value equal to ``value`` becomes NULL; the row stays."""
-    return df.withColumn(col, F.when(F.col(col) != F.lit(value), F.col(col)))
-
-
 def nan_to_null(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return df.withColumns({c: numeric.nan_to_null(c) for c in cols})
 

@@ -2,40 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions import dates
 
 
-def select_columns(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.select(*cols)
-
-
-def keep_positive(df: DataFrame, col: str) -> DataFrame:
-    """Keep ``col > 0``; NULL is dropped."""
-    return df.filter(F.col(col) > 0)
-
-
-def filter_in(df: DataFrame, col: str, values: Sequence) -> DataFrame:
-    """Exact membership (case and blanks matter); NULL never matches."""
-    return df.filter(F.col(col).isin(list(values)))
-
-
-def filter_above(df: DataFrame, thresholds: dict) -> DataFrame:
-    """Every ``col > bound`` must hold (strict); NULL fails."""
-    cond = F.lit(True)
-    for col, bound in thresholds.items():
-        cond = cond & (F.col(col) > F.lit(bound))
-    return df.filter(cond)
-
-
-def drop_missing(df: DataFrame, cols: Sequence[str]) -> DataFrame:
-    return df.dropna(subset=list(cols))
-
-
 def filter_equals(df: DataFrame, selections: dict) -> DataFrame:
     cond = F.lit(True)
     for col, value in selections.items():
@@ -60,17 +32,7 @@ def filter_date_range(df: DataFrame, col: str, start, end) -> DataFrame:
     return df.filter((F.col(col) >= lo) & (F.col(col) < hi))
 
 
-def filter_regex(df: DataFrame, col: str, pattern: str) -> DataFrame:
-    """Unanchored Java regular expression match; NULL never matches."""
-    return df.filter(F.col(col).rlike(pattern))
-
-
 def mask_rows(df: DataFrame, cond: Column, flag: str = "masked") -> DataFrame:
     """Hide rows where ``cond`` holds: every column becomes NULL and ``flag`` is true; the row count is unchanged."""
     masked = F.coalesce(cond, F.lit(False))
     return df.select(*[F.when(~masked, F.col(c)).alias(c) for c in df.columns], masked.alias(flag))
-
-
-def delete_where(df: DataFrame, cond: Column) -> DataFrame:
-    """Remove rows where ``cond`` is true; a NULL result keeps the row (SQL ``DELETE`` semantics)."""
-    return df.filter(~F.coalesce(cond, F.lit(False)))

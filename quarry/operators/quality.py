@@ -98,9 +98,3 @@ def validation_status(df: DataFrame, critical: Sequence[str], at: Column) -> Dat
         "error_rows",
         F.when(F.col("error_rows") == 0, F.lit("Success")).otherwise(F.lit("Validation failed")).alias("status"),
     )
-
-
-def quality_gate(results: DataFrame, passed_col: str = "passed") -> bool:
-    """True only when every check passed (one tiny aggregate)."""
-    row = results.agg(F.bool_and(F.col(passed_col)).alias("ok")).collect()[0]
-    return bool(row["ok"])

@@ -37,8 +37,3 @@ def value_function(fn: Callable[[object], object], return_type: DataType | str)
 def map_elements(df: DataFrame, col: str, fn: Callable[[Column], Column], out: str) -> DataFrame:
     """Add ``out`` = the caller's function applied to each value of ``col``."""
     return df.withColumn(out, fn(F.col(col)))
-
-
-def vector_element(col, k: int) -> Column:
-    """Element ``k`` (0-based) of an array column; NULL beyond its end."""
-    return F.get(F.col(col) if isinstance(col, str) else col, k)

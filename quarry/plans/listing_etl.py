@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import logging
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +19,7 @@ from quarry.plans.sql import ISO_DATE
 from quarry.session import run_dir
 from quarry.sources import files, jdbc
 from quarry.sources.tables import LISTING_COLUMNS, RAW_LISTINGS, conform, read_parquet, read_table
+from quarry.streaming import runner
 
 log = logging.getLogger(__name__)
 
@@ -249,70 +251,69 @@ def one_copy_wins(df: DataFrame, key: str, flag: str) -> DataFrame:
     return df.filter(~F.col(flag)).unionByName(winners)
 
 
-def listing_batch_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+LOADED_ROWS = CLEAN_COLUMNS + ", file_name string, file_time timestamp_ntz, loaded boolean"
+FILE_RUNS = "file_name string, cleaned_rows bigint, loaded_rows bigint, null_critical_rows bigint, status string"
+
+
+def load_listing_rows(raw: DataFrame, root: str) -> DataFrame:
     """Clean each file, export it as CSV, load it into an id-keyed table rejecting duplicates, reconcile counts.
 
-    Each file is one run. Rerunning on the same ``out_dir`` (a daily schedule) handles only files with no
+    Each file is one run. Loading into the same ``root`` again (a daily schedule) handles only files with no
     recorded run, and an id already in the keyed table rejects the new row as a duplicate. The check against
-    the keyed table broadcasts this run's ids behind a size bound, so the table is scanned but not shuffled.
-    Layout: ``keyed`` (loaded rows), ``rejected`` (id, file_name, reason), ``runs`` (per-file counts and
-    status), ``export`` (CSV with a header), ``staging/<run>`` (this call's cleaned rows).
+    the keyed table broadcasts this load's ids behind a size bound, so the table is scanned but not shuffled.
+    Load N writes ``rows/batch_id=N`` (all cleaned rows, by whether they were ``loaded``), ``export/batch_id=N``
+    (CSV with a header) and, last, ``runs/batch_id=N`` (counts and status per file). A load that was stopped before
+    that is replaced by the next one. Returns the keyed table.
     """
-    import uuid
-
     from quarry.operators.setops import new_keys_against_history
-    from quarry.sources.tables import path_exists
 
-    root = out_dir or run_dir(spark, "listing_batch_load")
-    raw = _raw(spark, tables_dir)
-    if path_exists(spark, f"{root}/runs"):
-        runs_done = files.read_back(spark, f"{root}/runs", "file_name string")
-        raw = raw.join(runs_done.distinct(), on="file_name", how="left_anti")
-    stage = f"{root}/staging/{uuid.uuid4().hex}"
+    spark = raw.sparkSession
+    load = runner.next_batch(spark, f"{root}/runs", FILE_RUNS)
+    raw = skip_handled_files(raw, runner.earlier_batches(spark, f"{root}/runs", load, FILE_RUNS))
     cleaned, failed = batch_load_runs(raw)
-    cleaned.write.parquet(f"{stage}/cleaned")
-    failed.write.parquet(f"{stage}/failed_runs")
-    # staged folders are read back under their schemas: a run with nothing new writes empty folders
-    staged_cols = CLEAN_COLUMNS + ", file_name string, file_time timestamp_ntz"
-    cleaned = spark.read.schema(staged_cols).parquet(f"{stage}/cleaned")
-    failed = spark.read.schema("file_name string, malformed_dates bigint").parquet(f"{stage}/failed_runs")
-    out_cols = [c.split(" ")[0] for c in CLEAN_COLUMNS.split(", ")]
-    files.write_csv(cleaned.select(*out_cols, "file_name"), f"{root}/export", mode="append")
-    batch_load_outcome(cleaned).write.partitionBy("loaded").parquet(f"{stage}/outcome")
-    outcome = spark.read.schema(staged_cols + ", loaded boolean").parquet(f"{stage}/outcome")
-    winners = outcome.filter(F.col("loaded"))
-    if path_exists(spark, f"{root}/keyed"):
-        keyed = spark.read.schema(CLEAN_COLUMNS).parquet(f"{root}/keyed")
-        fresh = new_keys_against_history(winners, keyed, ["id"], keys_distinct=True).select("id", "file_name")
-        winners = winners.join(fresh, on=["id", "file_name"], how="left_semi")
-    winners = winners.select("id", "file_name").withColumn("_keep", F.lit(True))
-    outcome = outcome.join(winners, on=["id", "file_name"], how="left").withColumn(
-        "loaded", F.col("loaded") & F.coalesce(F.col("_keep"), F.lit(False))
-    ).drop("_keep")
-    outcome.write.partitionBy("loaded").parquet(f"{stage}/final")
-    final = spark.read.schema(staged_cols + ", loaded boolean").parquet(f"{stage}/final")
-    conform(final.filter(F.col("loaded")), CLEAN_COLUMNS).write.mode("append").parquet(f"{root}/keyed")
-    final.filter(~F.col("loaded")).select("id", "file_name", F.lit("duplicate_id").alias("reason")).write.mode(
-        "append"
-    ).parquet(f"{root}/rejected")
+    cleaned = cleaned.persist(StorageLevel.MEMORY_AND_DISK)
+    outcome = batch_load_outcome(cleaned)
+    if runner.has_earlier_batches(spark, f"{root}/rows", load):
+        keyed = runner.earlier_batches(spark, f"{root}/rows", load, LOADED_ROWS).filter("loaded")
+        fresh = new_keys_against_history(cleaned.select("id").distinct(), keyed, ["id"], keys_distinct=True)
+        outcome = outcome.join(fresh.withColumn("_fresh", F.lit(True)), on="id", how="left")
+        outcome = outcome.withColumn("loaded", F.col("loaded") & F.col("_fresh").isNotNull())
+    rows = runner.batch_folder(f"{root}/rows", load)
+    conform(outcome, LOADED_ROWS).write.mode("overwrite").partitionBy("loaded").parquet(rows)
+    cleaned.unpersist()
+    rows = files.read_back(spark, rows, LOADED_ROWS)
+    files.write_csv(rows.drop("file_time", "loaded"), runner.batch_folder(f"{root}/export", load), mode="overwrite")
     critical_null = F.col("price").isNull() | F.col("minimum_nights").isNull() | F.col("availability_365").isNull()
-    runs = final.groupBy("file_name").agg(
+    counts = rows.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("cleaned_rows"),
         F.count_if(F.col("loaded")).alias("loaded_rows"),
         F.count_if(F.col("loaded") & critical_null).alias("null_critical_rows"),
     )
-    runs = runs.withColumn(
-        "status",
-        F.when((F.col("cleaned_rows") == F.col("loaded_rows")) & (F.col("null_critical_rows") == 0), "passed").otherwise("failed"),
-    ).unionByName(
-        failed.select(
-            "file_name",
-            *[F.lit(None).cast("bigint").alias(c) for c in ("cleaned_rows", "loaded_rows", "null_critical_rows")],
-            F.lit("failed_unreadable_date").alias("status"),
-        )
+    # files without a row that can be loaded have a run too, or they would come up again every time
+    runs = raw.select("file_name").distinct().join(counts, on="file_name", how="left").join(failed, on="file_name", how="left")
+    unreadable = F.col("malformed_dates").isNotNull()
+    measures = ["cleaned_rows", "loaded_rows", "null_critical_rows"]
+    runs = runs.withColumns({c: F.when(~unreadable, F.coalesce(c, F.lit(0))) for c in measures})
+    good = (F.col("cleaned_rows") == F.col("loaded_rows")) & (F.col("null_critical_rows") == 0)
+    status = F.when(unreadable, "failed_unreadable_date").when(good, "passed").otherwise("failed")
+    files.write_report(
+        conform(runs.withColumn("status", status), FILE_RUNS), runner.batch_folder(f"{root}/runs", load), mode="overwrite"
     )
-    runs.write.mode("append").parquet(f"{root}/runs")
-    return spark.read.schema(CLEAN_COLUMNS).parquet(f"{root}/keyed")
+    loaded = runner.read_batches(spark, f"{root}/rows", LOADED_ROWS).filter("loaded")
+    return conform(loaded, CLEAN_COLUMNS)
+
+
+def listing_batch_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """:func:`load_listing_rows` for the raw listings of a folder of tables."""
+    return load_listing_rows(_raw(spark, tables_dir), out_dir or run_dir(spark, "listing_batch_load"))
+
+
+def load_listing_files(spark: SparkSession, path: str, root: str) -> DataFrame:
+    """:func:`load_listing_rows` for a CSV file or a folder of them. A missing, an unreadable and an unparsable file
+    raise an error each (see :func:`quarry.sources.files.read_csv_checked`), before anything is loaded."""
+    rows = files.read_csv_checked(spark, path, LISTING_COLUMNS)
+    changed = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
+    return load_listing_rows(rows.withColumns({"file_name": F.col("_metadata.file_path"), "file_time": changed}), root)
 
 
 LISTING_BATCH_LOAD_SQL = f"""
@@ -395,11 +396,11 @@ def silver_constraints() -> dict:
     return {f"{c}_not_null": quality.not_null(c) for c in CRITICAL}
 
 
-def publish_if_valid(df: DataFrame, path: str, constraints: dict) -> DataFrame:
+def publish_if_valid(df: DataFrame, path: str, constraints: dict, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` only when no row breaks a constraint; otherwise raise and write nothing."""
     counts = quality.constraint_counts(df, constraints)
     quality.enforce(counts)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode(mode).parquet(path)
     return files.read_back(df.sparkSession, path, df)
 
 
@@ -497,41 +498,39 @@ def staged_outcome(staging: DataFrame) -> tuple[DataFrame, DataFrame]:
     return history, failed
 
 
+STAGED_ROWS = RAW_LISTINGS + ", batch_no bigint"
+HISTORY_ROWS = CLEAN_COLUMNS + ", file_name string, batch_no bigint"
+STAGED_FILES = "file_name string, batch_no bigint, loaded boolean"
+
+
 def staged_listing_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None, run_at=None) -> DataFrame:
-    """One scheduled run of the staged load: stage new files with a batch id, move successful pending batches
-    to history, leave failed ones pending, and log the run.
+    """One scheduled run of the staged load: give new files a batch number, move successful batches to history,
+    leave failed ones in staging, and log the run.
 
-    Rerunning on the same ``out_dir`` (a daily schedule) stages only files not staged before, numbering their
-    batches after the existing ones, and processes only batches not yet in history, so no batch is appended
-    twice. Layout: ``staging/batch_no=N``, ``history/batch_no=N``, ``pending`` (failed batches of this run),
-    ``validation_log``.
+    Running again on the same ``out_dir`` (a daily schedule) takes new files, numbered after the earlier ones, and
+    what is still in staging. Run N writes ``history/batch_id=N``, ``staging/batch_id=N`` (all rows that are pending
+    after it; the last such folder counts) and, last, ``files/batch_id=N``. A run that was stopped before that is
+    replaced by the next one. ``validation_log`` has a row per attempt.
     """
-    from quarry.sources.tables import path_exists
-
     root = out_dir or run_dir(spark, "staged_listing_load")
-    raw = _raw(spark, tables_dir)
-    staging_cols = RAW_LISTINGS + ", batch_no bigint"
-    history_cols = CLEAN_COLUMNS + ", file_name string, batch_no bigint"
-    staged_before = files.read_back(spark, f"{root}/staging", staging_cols) if path_exists(spark, f"{root}/staging") else None
-    if staged_before is not None:
-        raw = raw.join(staged_before.select("file_name").distinct(), on="file_name", how="left_anti")
-        offset = staged_before.agg(F.coalesce(F.max("batch_no"), F.lit(0))).scalar()
-    else:
-        offset = F.lit(0)
-    positions = file_positions(raw).select(*ARRIVAL, (F.col("batch_no") + offset).alias("batch_no"))
-    raw.join(positions, on=ARRIVAL, how="inner").write.mode("append").partitionBy("batch_no").parquet(f"{root}/staging")
-    staging = files.read_back(spark, f"{root}/staging", staging_cols)
-    if path_exists(spark, f"{root}/history"):
-        moved = files.read_back(spark, f"{root}/history", history_cols).select("batch_no").distinct()
-        staging = staging.join(moved, on="batch_no", how="left_anti")
+    run = runner.next_batch(spark, f"{root}/files", STAGED_FILES)
+    before = runner.earlier_batches(spark, f"{root}/files", run, STAGED_FILES)
+    new = skip_handled_files(_raw(spark, tables_dir), before)
+    last = before.agg(F.coalesce(F.max("batch_no"), F.lit(0))).first()[0]
+    positions = file_positions(new).select(*ARRIVAL, (F.col("batch_no") + last).alias("batch_no"))
+    pending = runner.read_batches(spark, f"{root}/staging", STAGED_ROWS).filter(F.col("batch_id") == run - 1)
+    staging = conform(new.join(positions, on=ARRIVAL), STAGED_ROWS).unionByName(conform(pending, STAGED_ROWS))
+    staging = staging.persist(StorageLevel.MEMORY_AND_DISK)
     history, failed = staged_outcome(staging)
-    history.join(staging.select("file_name", "batch_no").distinct(), on="file_name").write.mode("append").partitionBy(
-        "batch_no"
-    ).parquet(f"{root}/history")
-    failed.write.mode("append").parquet(f"{root}/pending")
-    stored = files.read_back(spark, f"{root}/history", history_cols)
+    numbers = staging.select("file_name", "batch_no").distinct()
+    runner.write_batch(conform(history.join(numbers, on="file_name"), HISTORY_ROWS), f"{root}/history", run)
+    runner.write_batch(conform(staging.join(failed, on="file_name", how="left_semi"), STAGED_ROWS), f"{root}/staging", run)
+    stored = runner.read_batches(spark, f"{root}/history", HISTORY_ROWS)
     at = F.lit(str(run_at)).cast("timestamp_ntz") if run_at else F.localtimestamp()
     quality.validation_status(stored, CRITICAL, at).write.mode("append").parquet(f"{root}/validation_log")
+    handled = numbers.join(failed, on="file_name", how="left").withColumn("loaded", F.col("malformed_dates").isNull())
+    files.write_report(conform(handled, STAGED_FILES), runner.batch_folder(f"{root}/files", run), mode="overwrite")
+    staging.unpersist()
     return conform(stored, CLEAN_COLUMNS + ", file_name string")
 
 

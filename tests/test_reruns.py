@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from quarry.operators import changes
 from quarry.plans import bookstore, listing_etl
+from quarry.sources import files
 from quarry.sources.tables import LISTING_COLUMNS, read_table
 from quarry.streaming import listings
+from tests.listing_rows import at, land, row
 
 
 @pytest.mark.parametrize("factor", ["1.05", "1.01", "1.10", "1.00", "0.90"])
@@ -56,3 +58,53 @@ def test_ordinary_files_are_tagged_with_their_source(spark, sf001, scratch):
     listings.files_to_bronze(spark, f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/checkpoint", tag_source=True)
     bronze = spark.read.parquet(f"{scratch}/bronze")
     assert bronze.count() == 50 and bronze.filter("file_name like '%/landing/%.csv' and file_time is not null").count() == 50
+
+
+@pytest.mark.parametrize("job", [listing_etl.listing_batch_load, listing_etl.staged_listing_load])
+def test_a_load_stopped_before_its_last_write_is_done_again(spark, sf001, scratch, monkeypatch, job):
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(listing_etl.files, "write_report", stop)
+        job(spark, sf001, out_dir=f"{scratch}/stopped")
+    again, clean = job(spark, sf001, out_dir=f"{scratch}/stopped"), job(spark, sf001, out_dir=f"{scratch}/clean")
+    assert again.count() == clean.count() > 0
+    assert again.exceptAll(clean).isEmpty() and clean.exceptAll(again).isEmpty()
+
+
+def test_only_failed_batches_stay_in_staging(spark, sf001, scratch):
+    for _ in range(2):
+        listing_etl.staged_listing_load(spark, sf001, out_dir=scratch)
+    batches = spark.read.parquet(f"{scratch}/files")
+    last = spark.read.parquet(f"{scratch}/staging").selectExpr("max(batch_id)").first()[0]
+    staged = spark.read.parquet(f"{scratch}/staging").filter(F.col("batch_id") == (last or 0))
+    failed = {r.file_name for r in batches.filter("not loaded").collect()}
+    assert {r.file_name for r in staged.select("file_name").distinct().collect()} == failed
+
+
+def test_each_kind_of_bad_file_has_its_own_error(spark, scratch):
+    columns = [c.split()[0] for c in LISTING_COLUMNS.split(", ")]
+    header = ",".join(columns) + "\n"
+    good = "1,Loft,2,Host,Area,Quay,1.5,2.5,Private room,{},1,1,2020-01-01,0.5,1,100\n"  # made up for the test
+    with open(f"{scratch}/good.csv", "w") as out:
+        out.write(header + good.format(120))
+    with open(f"{scratch}/bad.csv", "w") as out:
+        out.write(header + good.format("n/a"))
+    assert listing_etl.load_listing_files(spark, f"{scratch}/good.csv", f"{scratch}/out").count() == 1
+    with pytest.raises(files.UnparsableInputError):
+        listing_etl.load_listing_files(spark, f"{scratch}/bad.csv", f"{scratch}/out")
+    with pytest.raises(files.MissingInputError):
+        listing_etl.load_listing_files(spark, f"{scratch}/none.csv", f"{scratch}/out")
+
+
+def test_a_rebuild_stopped_before_its_last_write_is_done_again(spark, scratch, monkeypatch):
+    land(f"{scratch}/landing", "a.csv", [row(1, "a.csv", at(1))], 1)
+
+    def stop(*args, **kwargs):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as m, pytest.raises(KeyboardInterrupt):
+        m.setattr(listings.files, "write_report", stop)
+        listings.layered(spark, f"{scratch}/landing", f"{scratch}/layers")
+    assert [r.id for r in listings.layered(spark, f"{scratch}/landing", f"{scratch}/layers").collect()] == [1]

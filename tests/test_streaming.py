@@ -138,3 +138,36 @@ def test_batch_load_in_two_scheduled_runs_equals_one(spark, scratch, sf001):
     assert twice.exceptAll(once).count() == 0 and once.exceptAll(twice).count() == 0
     again = listing_etl.listing_batch_load(spark, sf001, out_dir=f"{scratch}/one")
     assert again.count() == once.count()
+
+
+def test_lines_that_do_not_fit_are_kept_apart(spark, scratch):
+    landing, root = f"{scratch}/landing", f"{scratch}/ingest"
+    # a made-up price that is no number
+    land(landing, "a.csv", [row(1, "a.csv", at(1)), row(2, "a.csv", at(1), host=8, price="n/a")], 1)
+    got = streams.incremental_ingest(spark, landing, _ledger(spark, []), root)
+    assert [r.id for r in got.collect()] == [1]
+    rejected = spark.read.parquet(f"{root}/rejects").collect()
+    assert len(rejected) == 1 and "n/a" in rejected[0].unparsed and rejected[0].file_name == "a.csv"
+    streams.files_to_bronze(spark, landing, f"{scratch}/bronze", f"{scratch}/cp")
+    assert spark.read.parquet(f"{scratch}/bronze").filter("unparsed is not null").count() == 1
+    assert [r.id for r in streams.bronze_to_silver(spark, f"{scratch}/bronze", f"{scratch}/silver").collect()] == [1]
+
+
+def test_running_ingest_takes_files_that_arrive_and_can_be_published(spark, scratch):
+    import time
+
+    landing, root = f"{scratch}/landing", f"{scratch}/ingest"
+    land(landing, "a.csv", [row(1, "a.csv", at(1))], 1)
+    stream = streams.start_ingest(spark, landing, _ledger(spark, []), root, interval="1 second")
+    try:
+        stream.processAllAvailable()
+        assert [r.id for r in streams.publish_ingest(spark, root).collect()] == [1]
+        land(landing, "b.csv", [row(2, "b.csv", at(2), host=8)], 2)
+        for _ in range(60):
+            stream.processAllAvailable()
+            if streams.publish_ingest(spark, root).count() == 2:
+                break
+            time.sleep(1)
+        assert stream.isActive and sorted(r.id for r in streams.publish_ingest(spark, root).collect()) == [1, 2]
+    finally:
+        stream.stop()
