@@ -9,6 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.joins import join_null_safe
+from quarry.session import work_root
+
 CELL_KEYS = ["matrix_id", "row_idx", "col_idx"]
 
 
@@ -107,18 +110,35 @@ def scalar_op(cells: DataFrame, op: str, scalar: float) -> DataFrame:
     return cells.withColumn("value", value)
 
 
-def _stats():
-    return [
-        F.count(F.lit(1)).alias("cell_count"),
-        F.sum("value").alias("total"),
-        F.avg("value").alias("mean"),
-        F.median("value").alias("median"),
-    ]
+def medians(cells: DataFrame, keys: list[str]) -> DataFrame:
+    """``keys, median``: the exact median of each group's values, without gathering a group in one task.
+
+    Distinct values with their counts are cut into slices in order of value. Counts per slice tell which slices hold
+    the middle, and only those are ranked.
+    """
+    work_root(cells.sparkSession)
+    counts = cells.filter("value is not null").groupBy(*keys, "value").agg(F.count(F.lit(1)).alias("_n"))
+    # slices are sampled anew per execution, so they are stored once for both uses
+    placed = counts.repartitionByRange(*keys, "value").withColumn("_slice", F.spark_partition_id()).checkpoint()
+    group = Window.partitionBy(*keys)
+    slices = placed.groupBy(*keys, "_slice").agg(F.sum("_n").alias("_in"))
+    slices = slices.withColumns({"_upto": F.sum("_in").over(group.orderBy("_slice")), "_all": F.sum("_in").over(group)})
+    low, high = F.expr("(_all + 1) div 2"), F.expr("_all div 2 + 1")
+    slices = slices.filter((F.col("_upto") >= low) & (F.col("_upto") - F.col("_in") < high))
+    within = F.sum("_n").over(Window.partitionBy(*keys, "_slice").orderBy("value"))
+    ranked = join_null_safe(placed, slices, [*keys, "_slice"], how="inner").withColumn("_end", F.col("_upto") - F.col("_in") + within)
+    at = [F.max(F.when((F.col("_end") - F.col("_n") < rank) & (F.col("_end") >= rank), F.col("value"))) for rank in (low, high)]
+    return ranked.groupBy(*keys).agg((at[0] / 2 + at[1] / 2).alias("median"))
+
+
+def _stats(cells: DataFrame, keys: list[str]) -> DataFrame:
+    sums = cells.groupBy(*keys).agg(F.count(F.lit(1)).alias("cell_count"), F.sum("value").alias("total"), F.avg("value").alias("mean"))
+    return join_null_safe(sums, medians(cells, keys), keys, how="left").select(*keys, "cell_count", "total", "mean", "median")
 
 
 def totals(cells: DataFrame) -> DataFrame:
     """Count, sum, mean and exact median over all cells of each matrix."""
-    return cells.groupBy("matrix_id").agg(*_stats())
+    return _stats(cells, ["matrix_id"])
 
 
 def axis_stats(cells: DataFrame) -> DataFrame:
@@ -133,7 +153,7 @@ def axis_stats(cells: DataFrame) -> DataFrame:
             )
         ).alias("_a"),
     ).select("matrix_id", "_a.axis", "_a.idx", "value")
-    return both.groupBy("matrix_id", "axis", "idx").agg(*_stats())
+    return _stats(both, ["matrix_id", "axis", "idx"])
 
 
 def axis_std(cells: DataFrame, axis: int = 0, ddof: int = 0) -> DataFrame:

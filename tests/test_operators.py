@@ -206,3 +206,12 @@ def test_new_keys_against_history_both_paths(spark, bound):
     new = spark.createDataFrame([(1, "a", 10), (2, None, 11), (2, "b", 12), (4, None, 13)], "k bigint, r string, v bigint")
     got = sorted(r.v for r in new_keys_against_history(new, history, ["k", "r"], max_broadcast_keys=bound).collect())
     assert got == [12, 13]
+
+
+def test_exact_medians_of_even_odd_and_empty_groups(spark):
+    from quarry.operators import matrices
+
+    groups = {1: [5.0, 1.0, 9.0], 2: [4.0, 1.0, 1.0, 3.0], 3: [None], None: [2.0], 4: [7.0] * 500 + [8.0] * 500}
+    cells = spark.createDataFrame([(k, v) for k, values in groups.items() for v in values], "matrix_id long, value double")
+    got = {r.matrix_id: r.median for r in matrices.totals(cells).collect()}
+    assert got == {1: 5.0, 2: 2.0, 3: None, None: 2.0, 4: 7.5}
