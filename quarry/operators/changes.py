@@ -52,8 +52,8 @@ def sales_before_joining(sales: DataFrame, customers: DataFrame) -> DataFrame:
 def rounded_mean_money(sum_cents: Column, count: Column) -> Column:
     """Mean of cent amounts rounded half away from zero to cents, exactly, in whole-number arithmetic."""
     s, n = sum_cents, count
-    mag = F.floor((F.abs(s) * 2 + n) / (n * 2))
-    return F.when(n > 0, (F.signum(s) * mag / F.lit(100)).cast("decimal(10,2)"))
+    mag = F.call_function("div", F.abs(s) * 2 + n, n * 2)
+    return F.when(n > 0, (F.when(s < 0, -mag).otherwise(mag).cast("decimal(20,0)") / F.lit(100)).cast("decimal(10,2)"))
 
 
 def audit_changes(

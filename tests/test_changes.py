@@ -74,3 +74,9 @@ def test_monthly_resample_keeps_empty_months_and_leap_february(spark):
     assert got == {D(2024, 1, 31): 10.0, D(2024, 2, 29): None, D(2024, 3, 31): 40.0}
     empty = spark.createDataFrame([], "d date, v double")
     assert timeseries.resample_monthly(empty, "d", [F.avg("v").alias("mean")]).count() == 0
+
+
+def test_mean_money_is_exact_for_large_sums(spark):
+    rows = spark.createDataFrame([(5, 2), (-5, 2), (9007199254740993, 9007199), (1, 0)], "s long, n long")
+    got = [r[0] for r in rows.select(changes.rounded_mean_money(F.col("s"), F.col("n"))).collect()]
+    assert [None if g is None else str(g) for g in got] == ["0.03", "-0.03", "10000000.28", None]
