@@ -46,6 +46,17 @@ def test_earliest_repeated_line_stays(spark):
     assert kept[1] == "other\n" and kept[0].startswith("Intro one. this") and kept[3] == "short. short. short." and kept[4] is None
 
 
+def test_short_lines_and_passages_of_short_sentences_are_found(spark):
+    short = "He ran. She sat. They all left. It rained."  # nine words in four sentences
+    chinese = "今天天气很好我们去公园散步。"
+    texts = ["Read more\n" + short + "\n" + chinese, "new\n read  MORE \n" + short, f"Well now. {short} The end.", f"开始。{chinese}结束。", "Well now. It rained."]
+    docs = frame(spark, texts)
+    found = {(r.doc_id, texts[r.doc_id][r.start : r.end]) for r in repeated_lines.repeated_units(docs).collect()}
+    assert {(1, "read  MORE"), (1, short), (3, chinese)} <= found and not any(i in (0, 4) for i, _ in found)
+    kept = {r.doc_id: r.text for r in repeated_lines.remove_repeated_units(docs).collect()}
+    assert kept == {0: texts[0], 1: "new\n  \n", 2: "Well now.  The end.", 3: "开始。结束。", 4: texts[4]}
+
+
 def test_nearest_vectors_match_all_products(spark):
     rng = np.random.default_rng(5)
     rows = [(i, [float(x) for x in rng.normal(size=8)]) for i in range(700)]
