@@ -35,8 +35,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFr
 
 def without_test_items(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more is copied from benchmark items."""
-    find = decontamination.leak_finder(read_table(spark, tables_dir, "benchmark"))
-    return docs.withColumn("_found", find(F.col("text"))).filter(~decontamination.is_contaminated(F.col("_found"))).drop("_found")
+    found = decontamination.find_leaks(docs, read_table(spark, tables_dir, "benchmark"))
+    return found.filter(~decontamination.is_contaminated(F.col("_found"))).drop("_found")
 
 
 def mixed_sources(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

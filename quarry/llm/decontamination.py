@@ -2,21 +2,27 @@
 
 The automaton holds every run of words of all test items. Training words stream through it, and after each word
 it knows the longest run ending there that occurs in some item. A run of ``window`` words or more (or a whole
-item that is shorter) is a leak.
+item that is shorter) is a leak. Items that are too many for one automaton are searched in parts.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+import sys
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.words import Words, mix, pieces
 
-FOUND = "n_words long, n_hit long, items array<string>, spans array<struct<start:int,end:int>>"
+# a span has its code points and the numbers of its words
+FOUND = "n_words long, n_hit long, items array<string>, spans array<struct<start:int,end:int,first:int,last:int>>"
+MOST_WORDS = 500_000  # of one automaton, which takes about 0.9 KB a word in every task
 
 
 class ItemAutomaton:
@@ -144,47 +150,118 @@ def _search(automaton: ItemAutomaton, texts: pa.Array) -> pa.StructArray:
         n_hit[t] += int(hit.sum())
         items[t] |= found
         edge = np.flatnonzero(np.diff(np.concatenate([[0], hit, [0]])))
-        base = words.edges[t]
+        base, nth = words.edges[t], a - int(words.first[t])
         at = lambda byte: len(words.bytes[base:byte].tobytes().decode())  # code points before a byte
-        spans[t] += [{"start": at(words.start[a + i]), "end": at(words.end[a + j - 1])} for i, j in zip(edge[::2], edge[1::2])]
+        for i, j in zip(edge[::2].tolist(), edge[1::2].tolist()):
+            spans[t].append({"start": at(words.start[a + i]), "end": at(words.end[a + j - 1]), "first": nth + i, "last": nth + j})
     return pa.StructArray.from_arrays(
         [
             pa.array(n_words, pa.int64()),
             pa.array(n_hit, pa.int64()),
             pa.array([sorted(i for i in s if i is not None) for s in items], pa.list_(pa.string())),
-            pa.array(spans, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))),
+            pa.array(spans, pa.list_(pa.struct([(name, pa.int32()) for name in ("start", "end", "first", "last")]))),
         ],
         ["n_words", "n_hit", "items", "spans"],
     )
 
 
-def leak_finder(items: DataFrame, key: str = "item_id", text: str = "text", window: int = 13, most_words: int = 2_000_000) -> Callable[[Column], Column]:
-    """A function that maps a text column to ``n_words, n_hit, items, spans``.
+def item_parts(items: Iterable[tuple[str | None, str | None]], window: int, most_words: int) -> Iterator[list[tuple[str | None, list[bytes]]]]:
+    """Names and words of the items in parts of at most ``most_words`` words, at least one part.
+
+    A longer item is cut into pieces that overlap by a word less than a window, so each window is whole in one.
+    """
+    most_words = max(most_words, window)
+    part, size = [], 0
+    for name, body in items:
+        words = Words(pa.array([body or ""], pa.string()))
+        n, at = len(words.start), 0
+        while at == 0 or n - at >= window:
+            piece = [words.word(i) for i in range(at, min(n, at + most_words))]
+            if size + len(piece) > most_words:
+                yield part
+                part, size = [], 0
+            part.append((name, piece))
+            size += len(piece)
+            at += most_words - window + 1
+    yield part
+
+
+def _automata(items: DataFrame, key: str, text: str, window: int, most_words: int) -> list[Broadcast]:
+    rows = items.select(F.col(key).cast("string"), F.col(text)).distinct().toLocalIterator()
+    share = items.sparkSession.sparkContext.broadcast
+    return [share(ItemAutomaton(part, window)) for part in item_parts(rows, window, most_words)]
+
+
+def _finder(shared: Broadcast) -> Callable[[Column], Column]:
+    @F.arrow_udf(FOUND)
+    def search(texts: pa.Array) -> pa.Array:
+        found = [_search(shared.value, part) for _, part in pieces(texts)]
+        return pa.concat_arrays(found) if found else _search(shared.value, texts)
+
+    return search
+
+
+def leak_finder(items: DataFrame, key: str = "item_id", text: str = "text", window: int = 13) -> Callable[[Column], Column]:
+    """A function that maps a text column to ``n_words, n_hit, items, spans``, as :func:`find_leaks` describes them.
+
+    All items go into one automaton, which every task holds; :func:`find_leaks` takes items of any number.
+    """
+    return _finder(_automata(items, key, text, window, sys.maxsize)[0])
+
+
+def _leaking(shared: Broadcast):
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, texts in pieces(batch.column(1)):
+                found = _search(shared.value, texts)
+                rows = pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(texts)), found], ["node", "found"])
+                yield rows.filter(pc.greater(found.field("n_hit"), 0))
+
+    return search
+
+
+def joined_finds(finds: list[dict]) -> dict:
+    """What searches of one text for several parts of the items found, as one search for all would."""
+    spans: list[dict] = []
+    for span in sorted((s for f in finds for s in f["spans"]), key=lambda s: s["first"]):
+        if spans and span["first"] <= spans[-1]["last"]:
+            if span["last"] > spans[-1]["last"]:
+                spans[-1] |= {"end": span["end"], "last": span["last"]}
+        else:
+            spans.append(dict(span))
+    names = sorted({i for f in finds for i in f["items"]})
+    return {"n_words": finds[0]["n_words"], "n_hit": sum(s["last"] - s["first"] for s in spans), "items": names, "spans": spans}
+
+
+def find_leaks(
+    docs: DataFrame, items: DataFrame, into: str = "_found", text: str = "text",
+    item_key: str = "item_id", item_text: str = "text", window: int = 13, most_words: int = MOST_WORDS,
+) -> DataFrame:
+    """The documents with a column ``into`` of ``n_words, n_hit, items, spans``.
 
     ``n_hit`` counts the words inside any occurrence of a window of ``window`` consecutive item words (an item of
     fewer words is one window), ``items`` lists the items concerned, and ``spans`` the code-point ranges to cut.
     Null and wordless items are never found, null texts have no words, repeated items count once, and an item
     without an id is found but not listed.
 
-    The automaton travels to every task, so the items are counted first; more than ``most_words`` words raise an
-    error that says to search with parts of the items in turn.
+    An automaton travels to every task, so it holds ``most_words`` words at most. More items make several, and each
+    is a further pass over the documents, of which only those with leaks are kept and looked up by their text.
     """
-    size = items.select(F.coalesce(F.sum(F.length(text)), F.lit(0)).alias("n")).first()["n"]
-    if size > 6 * most_words:
-        raise ValueError(f"the items hold {size} characters; search with parts of at most {6 * most_words} in turn")
-    rows = items.select(F.col(key).cast("string"), F.col(text)).distinct().collect()
-    listed = [(name, body) for name, body in rows if body]
-    words = Words(pa.array([body for _, body in listed], pa.string()))
-    sequences = [[words.word(i) for i in range(words.first[k], words.first[k + 1])] for k in range(len(listed))]
-    automaton = ItemAutomaton(zip([name for name, _ in listed], sequences), window)
-    shared = items.sparkSession.sparkContext.broadcast(automaton)
+    first, *others = _automata(items, item_key, item_text, window, most_words)
+    found = docs.withColumn(into, _finder(first)(F.col(text)))
+    if not others:
+        return found
+    own = F.unhex(F.md5(F.col(text)))
+    texts = docs.filter(F.col(text).isNotNull()).select(own.alias("node"), text)
+    more = reduce(DataFrame.unionAll, [texts.mapInArrow(_leaking(part), f"node binary, found struct<{FOUND}>") for part in others])
+    more = more.groupBy("node").agg(F.collect_set("found").alias("_more")).withColumnRenamed("node", "_node")
 
     @F.arrow_udf(FOUND)
-    def search(texts: pa.Array) -> pa.Array:
-        found = [_search(shared.value, part) for _, part in pieces(texts)]
-        return pa.concat_arrays(found) if found else _search(shared.value, texts)
+    def together(one: pa.Array, more: pa.Array) -> pa.Array:
+        rows = [joined_finds([a, *b]) if b else a for a, b in zip(one.to_pylist(), more.to_pylist())]
+        return pa.array(rows, one.type)
 
-    return search
+    return found.join(more, own == F.col("_node"), "left").withColumn(into, together(F.col(into), F.col("_more"))).drop("_node", "_more")
 
 
 def is_contaminated(found: Column, one_in: int = 20) -> Column:
@@ -201,7 +278,6 @@ def cut_spans(text: Column, spans: Column) -> Column:
 
 def decontaminate(docs: DataFrame, items: DataFrame, text: str = "text", one_in: int = 20) -> DataFrame:
     """Drop the documents that leaked words fill to the limit, and cut shorter leaks out of the others."""
-    find = leak_finder(items)
-    searched = docs.withColumn("_found", find(F.col(text))).filter(~is_contaminated(F.col("_found"), one_in))
+    searched = find_leaks(docs, items, text=text).filter(~is_contaminated(F.col("_found"), one_in))
     cut = F.when(F.size("_found.spans") > 0, cut_spans(F.col(text), F.col("_found.spans"))).otherwise(F.col(text))
     return searched.withColumn(text, cut).drop("_found")

@@ -55,8 +55,7 @@ def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that stand in a passage of a benchmark item, and the items concerned."""
     docs = read_table(spark, tables_dir, "documents")
-    find = decontamination.leak_finder(read_table(spark, tables_dir, "benchmark"))
-    found = docs.select("doc_id", find(F.col("text")).alias("found"))
+    found = decontamination.find_leaks(docs, read_table(spark, tables_dir, "benchmark"), into="found")
     return found.select(
         "doc_id",
         "found.n_words",
