@@ -10,6 +10,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SECRET_LABELS = r"password|passwd|secret|token|api_?key"  # with long values, these are reported on their own
+# a label may have a prefix, as in db_password or aws_secret_access_key
+OTHER_LABELS = r"pwd|(?<![A-Za-z0-9])pass(?:phrase)?|(?:secret|access|private|account|signing|encryption)[_-]?(?:access[_-]?)?key"
+NAME_LABELS = r"user|username|login|account|client_?id|access_?key_?id"
+IS = r"""["']?\x20*[:=]\x20*["']?"""
+
 # kind: (pattern, group holding the value, fewest characters of the value)
 STRONG = {
     "assign": (r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 12),
@@ -17,13 +23,22 @@ STRONG = {
     "hex": (r"[0-9a-f]{16,}", 0, 16),
 }
 WEAK = {
-    "identifier": (r"""(?i)\b(?:user|username|login|account|client_?id|access_?key_?id)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.@-]{3,})""", 1, 3),
-    "candidate": (r"""(?i)\b(?:password|passwd|pwd|pass|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]{4,11})(?![A-Za-z0-9+/_.=-])""", 1, 4),
-    "endpoint": (r"""(?i)\b(?:(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+|(?:host|server|endpoint)["']?\x20*[:=]\x20*["']?[a-z0-9.-]{3,})""", 0, 1),
+    "identifier": (rf"(?i)(?<![A-Za-z0-9])(?:{NAME_LABELS}){IS}([A-Za-z0-9+/_.@-]{{3,}})", 1, 3),
+    "candidate": (rf"(?i)(?:(?:{SECRET_LABELS}){IS}(?![A-Za-z0-9+/_.=-]{{12}})|(?:{OTHER_LABELS}){IS})([A-Za-z0-9+/_.=-]{{4,}})", 1, 4),
+    "endpoint": (r"""(?i)(?:\b(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqp)://[^\s"'<>]+|(?<![a-z0-9])(?:host|server|endpoint)["']?\x20*[:=]\x20*["']?[a-z0-9.-]{3,})""", 0, 1),
+    # lower case, upper case and digits in one long word without a known label; with slashes only from 40 characters on,
+    # since shorter ones are mostly paths
+    "opaque": (
+        r"(?<![A-Za-z0-9+/_.-])(?=[A-Za-z0-9+/_-]{20})(?=[A-Z0-9+/_-]*[a-z])(?=[a-z0-9+/_-]*[A-Z])(?=[A-Za-z+/_-]*[0-9])"
+        rf"""(?<!(?i:{SECRET_LABELS}|pwd|pass|phrase|key|{NAME_LABELS})["']?\x20{{0,4}}[:=]\x20{{0,4}}["']?)"""
+        r"(?:[A-Za-z0-9+_-]{20,}+(?!/)|[A-Za-z0-9+/_-]{40,}+)={0,2}(?:\.[A-Za-z0-9_-]{20,}+)*",
+        0,
+        20,
+    ),
 }
 KINDS = [*STRONG, *WEAK]
 # which part of a credential a kind stands for
-ROLES = {"assign": "secret", "access": "who", "hex": "secret", "identifier": "who", "candidate": "secret", "endpoint": "where"}
+ROLES = {"assign": "secret", "access": "who", "hex": "secret", "identifier": "who", "candidate": "secret", "endpoint": "where", "opaque": "secret"}
 SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
@@ -65,6 +80,7 @@ def linked_parts(parts: DataFrame, reach: int = 200) -> DataFrame:
     An interval join within each text: both sides are cut into blocks of ``reach`` code points, so a part meets
     only the blocks it touches and their neighbours. A text of any length gives rows in proportion to its parts.
     """
+    opaque = KINDS.index("opaque")
     role = F.get(F.array(*[F.lit(ROLES[k]) for k in KINDS]), F.col("kind"))
     parts = parts.withColumn("role", role)
     weak = parts.filter(F.col("kind") >= len(STRONG)).withColumn("block", F.expr(f"start div {reach}"))
@@ -72,7 +88,9 @@ def linked_parts(parts: DataFrame, reach: int = 200) -> DataFrame:
     # a long part touches many blocks; the weak one is looked up by the blocks of both its ends
     ends = weak.withColumn("block", F.explode(F.array_distinct(F.array(F.col("block"), F.expr(f"(end - 1) div {reach}")))))
     near = F.expr(f"w.key = o.key and w.block = o.block and w.role <> o.role and w.start < o.end + {reach} and o.start < w.end + {reach}")
-    return ends.alias("w").join(others.alias("o"), near, "left_semi").select("key", "start", "kind", "end").distinct()
+    # a long word inside an address or a name is no second part beside it
+    apart = F.expr(f"(w.kind <> {opaque} and o.kind <> {opaque}) or w.end <= o.start or o.end <= w.start")
+    return ends.alias("w").join(others.alias("o"), near & apart, "left_semi").select("key", "start", "kind", "end").distinct()
 
 
 def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", reach: int = 200) -> DataFrame:
