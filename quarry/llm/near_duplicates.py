@@ -5,7 +5,8 @@ several hash functions the runs with the smallest hashes are put in text order;
 are candidates. Unlike a plain MinHash, sketches tell apart texts with the same sentences in another order.
 Sorting them by an outline, bits that each depend on a few runs, puts the likeliest ones side by side. Parity bits,
 of which every run that only one of two texts has flips one, rule out most pairs that are too different. What is
-left is verified by aligning the runs within the band that the required similarity allows.
+left is verified by aligning the runs within the band that the required similarity allows. Where a sketch has too many
+texts for all to meet, those still apart are looked up by their rarest runs at the end.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.components import connected_components, few_tasks
@@ -29,6 +30,7 @@ SAMPLED = 3  # runs in a sketch
 FIRST_TURN, LATER_TURNS = (1, 3), (6, 24)  # orders of a sketch's texts, and texts before it that each one meets there
 PARITIES = [f"parity_{i}" for i in range(4)]
 FEATURES = ["outline", *PARITIES, "size"]  # of a text: whole numbers
+BLOCK = 512  # texts with a common rare run that meet another block of them at once
 SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -151,6 +153,8 @@ def _neighbours(least: float, most: int):
                 # so many runs may be in one text alone; long texts flip bits twice, and 50 is six standard deviations
                 apart = (size[x] + size[y]) * (1 - least) / (1 + least) + 1e-6
                 flipped = np.bitwise_count(parity[:, x] ^ parity[:, y]).sum(axis=0, dtype=np.int64)
+                if not (sketch[x] == sketch[y]).any():
+                    break  # sorted by sketch, so none is wider
                 fits = (np.abs(size[x] - size[y]) <= apart) & (flipped <= np.minimum(apart, 128 * (1 - np.exp(-apart / 128)) + 50))
                 at = np.flatnonzero(fits & (sketch[x] == sketch[y]) & (home[x] != home[y]))
                 yield pa.RecordBatch.from_arrays([rows["node"].take(pa.array(i)).combine_chunks() for i in (at, at + step)], ["a", "b"])
@@ -174,11 +178,40 @@ def candidate_pairs(shared: DataFrame, turn: int, least: float) -> DataFrame:
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
+def _distinct_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at, texts in pieces(batch.column(1)):
+            runs = labelled_runs(texts)[1]
+            keys = batch.column(0).take(pa.array(np.repeat(np.arange(len(runs)) + at, [len(r) for r in runs])))
+            yield pa.RecordBatch.from_arrays([keys, pa.array(np.concatenate(runs).view(np.int64))], ["node", "run"])
+
+
+def rare_run_pairs(placed: DataFrame, bodies: DataFrame, least: float) -> DataFrame:
+    """Pairs ``a, b`` of nodes in different components that may be alike, from sketches in which not all texts met.
+
+    With all runs in one order, rarest first, two texts that share enough runs share one among the first few of each.
+    Texts with such a run in common meet in blocks, so that a frequent run is dealt out to many tasks.
+    """
+    wide = placed.groupBy("sketch").agg(F.count("*").alias("n")).filter(F.col("n") > LATER_TURNS[1] + 1).select("sketch").checkpoint()
+    texts = placed.join(wide, "sketch", "left_semi").select("node", F.xxhash64("component").alias("home"), *FEATURES).distinct().checkpoint()
+    runs = bodies.join(texts, "node", "left_semi").select("node", "text").mapInArrow(_distinct_runs, "node binary, run long").checkpoint()
+    known = runs.join(runs.groupBy("run").agg(F.count("*").alias("n")).checkpoint(), "run")
+    nth = F.row_number().over(Window.partitionBy("node").orderBy("n", "run"))
+    first = known.withColumn("nth", nth).join(texts, "node").filter(F.col("nth") <= F.col("size") - F.ceil(F.col("size") * least - 1e-6) + 1).checkpoint()
+    apart = first.groupBy("run").agg(F.count("*").alias("m"), F.min("home").alias("low"), F.max("home").alias("high")).filter("low <> high")
+    blocks = F.expr(f"cast(ceil(m / {BLOCK}) as int)")
+    met = first.join(apart.select("run", blocks.alias("blocks")).checkpoint(), "run").withColumn("own", F.expr("pmod(xxhash64(node), blocks)"))
+    met = met.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    met = met.select("node", F.xxhash64("run", F.least("own", "other"), F.greatest("own", "other")).alias("sketch"), *FEATURES, "home")
+    pairs = met.repartition("sketch").sortWithinPartitions("sketch").mapInArrow(_neighbours(least, 3 * BLOCK), "a binary, b binary")
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def similar_groups(sketches: DataFrame, texts: DataFrame, least: float) -> DataFrame:
     """``node, component`` for all texts linked to another one.
 
     Comparing everyone with a few others joins most of a group at once. Those still apart meet more members in
-    each further turn, until a turn finds no new link.
+    each further turn, until a turn finds no new link. One more turn then compares by rare runs what never met.
     """
     counts = sketches.groupBy("sketch").agg(F.count("*").alias("n")).filter("n > 1").select("sketch")
     shared = sketches.join(counts, "sketch").checkpoint()
@@ -186,21 +219,26 @@ def similar_groups(sketches: DataFrame, texts: DataFrame, least: float) -> DataF
     shared = few_tasks(shared, rows)
     bodies = texts.join(shared.select("node").distinct(), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text")).checkpoint()
     groups = tried = None
+    last = False
     for turn in count():
         if groups is None:
             placed = shared.withColumn("component", F.col("node"))
         else:
             placed = shared.join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
-        pairs = candidate_pairs(placed, turn, least)
+        pairs = rare_run_pairs(placed, bodies, least) if last else candidate_pairs(placed, turn, least)
         pairs = few_tasks(pairs if tried is None else pairs.join(tried, ["a", "b"], "left_anti"), rows).checkpoint()
         sides = pairs.join(bodies.select(F.col("node").alias("a"), F.col("text").alias("text_a")), "a")
         sides = sides.join(bodies.select(F.col("node").alias("b"), F.col("text").alias("text_b")), "b").select("a", "b", "text_a", "text_b")
         links = sides.mapInArrow(_verify(least), "a binary, b binary").checkpoint()
-        if groups is not None and links.isEmpty():
+        ended, last = last, groups is not None and links.isEmpty()
+        if ended and last:
             break
         tried = pairs if tried is None else tried.unionByName(pairs)
         known = links if groups is None else links.unionByName(groups.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        groups = connected_components(known)
+        if not last:
+            groups = connected_components(known)
+        if ended:
+            break
     return groups
 
 

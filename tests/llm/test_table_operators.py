@@ -32,6 +32,28 @@ def test_near_duplicates_match_all_pairs(spark):
     assert got == dict(enumerate(group))
 
 
+def test_near_duplicates_that_never_stand_side_by_side(spark, monkeypatch):
+    side_by_side = near_duplicates.candidate_pairs
+    monkeypatch.setattr(near_duplicates, "candidate_pairs", lambda *args: side_by_side(*args).limit(0))
+    monkeypatch.setattr(near_duplicates, "LATER_TURNS", (1, 1))
+    rng = random.Random(4)
+    base = [f"w{i}" for i in range(200)]
+    texts = []
+    for i in range(60):  # all share about half of their runs, and every text has one closer partner
+        own = list(base)
+        for k in range(6):
+            own[rng.randrange(200)] = f"n{i}x{k}"
+        texts += [" ".join(own), " ".join([*own[:-8], *[f"e{i}x{k}" for k in range(8)]])]
+    runs = [{tuple(w[i : i + 5]) for i in range(len(w) - 4)} for w in map(words, texts)]
+    group = list(range(len(texts)))
+    for b in range(len(texts)):
+        for a in range(b):
+            if len(runs[a] & runs[b]) >= 0.8 * len(runs[a] | runs[b]):
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    assert {r.doc_id: r.class_id for r in near_duplicates.near_duplicates(frame(spark, texts)).collect()} == dict(enumerate(group))
+
+
 def test_near_duplicates_of_nothing(spark):
     assert near_duplicates.near_duplicates(frame(spark, [])).count() == 0
 
