@@ -6,15 +6,19 @@ runs; the operators themselves return the real thing.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm import decontamination, language_id, mixing, near_duplicates, repeated_lines, secrets, sharding, token_counts, token_files
-from quarry.llm import vector_search
+from quarry.llm import decontamination, filter_audit, language_id, mixing, near_duplicates, personal_data, repeated_lines, secrets
+from quarry.llm import sharding, token_alignment, token_counts, token_files, vector_search
 from quarry.session import run_dir
 from quarry.sources.tables import read_table
 
 
+def _of_kind(spans: str, kind: int | str) -> Column:
+    return F.size(F.filter(spans, lambda span: span["kind"] == kind)).cast("long")
+
+
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Language of every document, learned from three quarters of the labelled ones; the rest tell how good it is."""
     docs = read_table(spark, tables_dir, "documents")
@@ -88,9 +92,30 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Secrets in every document: counts by kind, and where they stand."""
     found = secrets.find_secrets(read_table(spark, tables_dir, "documents"))
-    counts = [
-        F.size(F.filter("strong", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{name}") for k, name in enumerate(secrets.STRONG)
-    ]
+    counts = [_of_kind("strong", k).alias(f"n_{name}") for k, name in enumerate(secrets.STRONG)]
     return found.select(
         "doc_id", *counts, F.sha2(secrets.written(F.col("strong")), 256).alias("base_sha256"), secrets.written(F.col("spans")).alias("spans")
     )
+
+
+def filter_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What five filters remove from every language's documents in each of their 120 orders."""
+    cells = filter_audit.failed_filters(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels"))
+    return filter_audit.audit_orders(cells, "ABCDE")
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies group and link in every document, and how usual these links are."""
+    found = token_alignment.align_tokens(read_table(spark, tables_dir, "documents"), digests=True)
+    return found.withColumnRenamed("groups", "groups_sha256")
+
+
+def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and where it stands."""
+    found = personal_data.find_personal_data(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    always = [name for name, kind in personal_data.KINDS.items() if kind.always]
+    counts = [_of_kind("spans", k).alias(f"n_{k}") for k in always]
+    base = F.filter("spans", lambda s: s["kind"].isin(always))
+    return found.select(
+        "doc_id", *counts, F.sha2(personal_data.written(base), 256).alias("base_sha256"), personal_data.written(F.col("spans")).alias("spans")
+    )
