@@ -15,10 +15,10 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import cached_property
 from hashlib import sha256
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +29,8 @@ from quarry.llm.words import pieces
 from quarry.session import run_dir
 
 FILES = ("byte_bpe_50k.json", "piece_bpe_32k.model")
-BLOCK_BYTES = 4 << 20  # of text; an id pair that occurs in many texts of a block is counted once
+BLOCK_BYTES = 1 << 20  # of text; an id pair that occurs in many texts of a block is counted once
+AT_ONCE_BYTES = 1 << 18  # of text that is aligned at once, to bound working memory
 # how byte-level vocabularies of this kind split texts before merging
 SPLITS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 LONG_GAP = re.compile(r"\s{1000}")
@@ -52,12 +53,10 @@ class ByteTokens:
 
     def __init__(self, path: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task, one core
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        parts, byte = json.loads(self.tokenizer.to_str()), byte_of()
+        self.path = path
+        with open(path, encoding="utf-8") as file:
+            parts, byte = json.load(file), byte_of()
         added = {t["content"] for t in parts["added_tokens"]}
         ids = {bytes(map(byte.__getitem__, t)): i for t, i in parts["model"]["vocab"].items() if t not in added}
         self.table = [b""] * (max(ids.values()) + 1)
@@ -71,6 +70,16 @@ class ByteTokens:
         if usual and merged == sorted(merged) and len(ids) == len(merged) + 256 and min(merged, default=256) == 256:
             self.fast = tiktoken.Encoding("bytes", pat_str=SPLITS, mergeable_ranks=ids, special_tokens={})
 
+    @cached_property
+    def tokenizer(self):
+        """Loaded only when a text needs it."""
+        from tokenizers import Tokenizer
+
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one task, one core
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.encode_special_tokens = True
+        return tokenizer
+
     def ids(self, texts: list[str]) -> list[np.ndarray]:
         return [self._ids(" " + t) for t in texts]
 
@@ -184,9 +193,9 @@ class Aligner:
 _aligners: dict[tuple[str, str], Aligner] = {}  # per Python process, shared by its tasks
 
 
-def _packed(codes: np.ndarray, first: np.ndarray) -> bytes:
+def _packed(codes: np.ndarray, counts: list[int]) -> bytes:
     """Codes of each text in rising order, as differences, by byte plane: small once compressed."""
-    owner = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    owner = np.repeat(np.arange(len(counts)), counts)
     ranked = np.sort(owner << 32 | codes) & 0xFFFFFFFF
     steps = np.diff(ranked, prepend=0).astype("<i4")
     return pa.compress(steps.view(np.uint8).reshape(-1, 4).T.tobytes(), "zstd", asbytes=True)
@@ -204,16 +213,20 @@ def _align(files: tuple[str, str], digests: bool, schema: pa.Schema):
         aligner, number = _aligners[files], 0
         for batch in batches:
             for at, texts in pieces(batch.column(1), BLOCK_BYTES):
-                found = aligner.align([t or "" for t in texts.to_pylist()])
-                codes, pairs = pd.factorize(found.pairs)
-                a, b = found.a, found.b
-                closed = np.concatenate([[0], np.cumsum(np.diff(found.group_b, prepend=-1) != 0)])
-                groups = found.written(*aligner.texts)
-                row = {
-                    "block": number, "keys": batch.column(0).slice(at, len(texts)).to_pylist(),
-                    "n_a": np.diff(a.first), "n_b": np.diff(b.first), "n_groups": np.diff(closed[b.first]), "n_links": np.diff(found.first),
-                    "groups": [sha256(g).hexdigest() if digests and len(g) else bytes(g).decode() for g in groups],
-                    "links": _packed(codes, found.first), "pairs": pairs, "times": np.bincount(codes, minlength=len(pairs)),
+                row = {name: [] for name in ("n_a", "n_b", "n_groups", "n_links", "groups")}
+                linked = []
+                for _, some in pieces(texts, AT_ONCE_BYTES):
+                    found = aligner.align([t or "" for t in some.to_pylist()])
+                    linked.append(found.pairs)
+                    closed = np.concatenate([[0], np.cumsum(np.diff(found.group_b, prepend=-1) != 0)])
+                    for name, first in (("n_a", found.a.first), ("n_b", found.b.first), ("n_groups", closed[found.b.first]), ("n_links", found.first)):
+                        row[name] += np.diff(first).tolist()
+                    row["groups"] += [sha256(g).hexdigest() if digests and len(g) else bytes(g).decode() for g in found.written(*aligner.texts)]
+                different = pa.array(np.concatenate(linked)).dictionary_encode()
+                codes, pairs = different.indices.to_numpy().astype(np.int64), different.dictionary
+                row |= {
+                    "block": number, "keys": batch.column(0).slice(at, len(texts)).to_pylist(), "links": _packed(codes, row["n_links"]),
+                    "pairs": pairs.to_numpy(), "times": np.bincount(codes, minlength=len(pairs)),
                 }
                 number += 1
                 yield pa.RecordBatch.from_arrays([pa.array([row[f.name]], f.type) for f in schema], schema=schema)
