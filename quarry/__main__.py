@@ -16,9 +16,9 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from quarry.plans import bookstore, functions, listing_etl, listing_files, listings, matrices, passengers, transactions
+from quarry.plans import bookstore, functions, listing_etl, listing_files, listing_history, listings, matrices, passengers, transactions
 
-MODULES = [listings, listing_etl, listing_files, bookstore, transactions, passengers, matrices, functions]
+MODULES = [listings, listing_etl, listing_files, listing_history, bookstore, transactions, passengers, matrices, functions]
 
 
 def jobs() -> dict[str, Callable]:

@@ -3,10 +3,10 @@ and on the odd tables (NULLs, repeated rows and repeated keys)."""
 
 import pytest
 
-from quarry.plans import bookstore, functions, listing_etl, listing_files, listings, matrices, passengers, transactions
+from quarry.plans import bookstore, functions, listing_etl, listing_files, listing_history, listings, matrices, passengers, transactions
 from tests.compare import compare
 
-MODULES = [listings, bookstore, transactions, passengers, matrices, listing_etl, functions, listing_files]
+MODULES = [listings, bookstore, transactions, passengers, matrices, listing_etl, functions, listing_files, listing_history]
 JOBS = [
     (m, name[: -len("_SQL")].lower())
     for m in MODULES
