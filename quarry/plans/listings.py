@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions import categories, dates
 from quarry.operators import aggregates, cleaning, reshape, timeseries, windows
+from quarry.operators.estimates import estimate_from_others
 from quarry.plans.sql import ISO_DATE, PRICE0
 from quarry.session import run_dir
 from quarry.sources import files
@@ -608,3 +609,15 @@ f as (select neighbourhood, q1 - 1.5 * (q3 - q1) as lower_fence, q3 + 1.5 * (q3
 select id, file_name, neighbourhood, price, lower_fence, upper_fence from p join f using (neighbourhood)
 where price < lower_fence or price > upper_fence
 """
+
+
+def listing_price_estimates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A nightly price for every listing row, by what other listings with the same attributes cost.
+
+    Room type, area, neighbourhood and host each correct the estimate where enough other listings share them. Prices
+    are averaged as logarithms, so a few very high ones don't decide, and estimates are above 0.
+    """
+    levels = [[F.col("room_type")], [F.col("neighbourhood_group")], [F.col("neighbourhood")], [F.col("host_id")]]
+    price = F.when(F.col("price") > 0, F.ln(F.col("price").cast("double")))
+    found = estimate_from_others(_listings(spark, tables_dir), price, "id", levels, "_estimate")
+    return found.select("id", "file_name", "price", F.exp("_estimate").alias("estimated_price"))

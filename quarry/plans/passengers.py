@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions import categories, text
+from quarry.operators.estimates import estimate_from_others
 from quarry.session import run_dir
 from quarry.sources.files import read_back
 from quarry.sources.tables import read_table
@@ -31,13 +32,14 @@ def survival_report(spark: SparkSession, tables_dir: str, out_dir: str | None =
         .withColumn("age_group", categories.age_group("age"))
     )
 
-    def rates(label, grouping):
-        return prepared.groupBy(label.alias("group_label")).agg(
-            F.sum("survived").alias("survived"), F.count(F.lit(1)).alias("total")
-        ).select(F.lit(grouping).alias("grouping"), "group_label", "survived", "total")
+    def rates(cols, grouping):
+        # grouped by the columns, not by their label, which is NULL for every group with an unknown part
+        groups = prepared.groupBy(*cols).agg(F.sum("survived").alias("survived"), F.count(F.lit(1)).alias("total"))
+        label = text.composite_label([F.col(c) for c in cols])
+        return groups.select(F.lit(grouping).alias("grouping"), label.alias("group_label"), "survived", "total")
 
-    by_age = rates(F.col("age_group"), "age_group")
-    by_class_sex = rates(text.composite_label([F.col("pclass"), F.col("sex")]), "class_sex")
+    by_age = rates(["age_group"], "age_group")
+    by_class_sex = rates(["pclass", "sex"], "class_sex")
     report = by_age.unionByName(by_class_sex).withColumn("survival_rate", _rate(F.col("survived"), F.col("total")))
     path = out_dir or run_dir(spark, "survival_report")
     report.write.mode("errorifexists").partitionBy("grouping").parquet(path)
@@ -50,7 +52,7 @@ with p as (select *, case when age < 18 then 'Child' when age < 25 then 'Young A
 select 'age_group' as grouping, age_group as group_label, sum(survived)::bigint as survived, count(*) as total,
   sum(survived) / count(*) as survival_rate from p group by 2
 union all
-select 'class_sex', pclass || '-' || sex, sum(survived)::bigint, count(*), sum(survived) / count(*) from p group by 2
+select 'class_sex', pclass || '-' || sex, sum(survived)::bigint, count(*), sum(survived) / count(*) from p group by pclass, sex
 """
 
 
@@ -114,3 +116,15 @@ n as (select pclass, sex, count(*) as passengers from passengers group by all)
 select c.pclass, s.sex, c.pclass || '-' || s.sex as label, coalesce(n.passengers, 0) as passengers
 from c cross join s left join n on n.pclass = c.pclass and n.sex = s.sex
 """
+
+
+def survival_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every passenger's chance of survival, by how the others fared who are like them.
+
+    Sex and class tell most; age in decades, fare, port and deck (the cabin's letter) correct the estimate where enough
+    passengers share them. Unknown values form groups of their own. A lone passenger's chance is a half.
+    """
+    fare = F.floor(F.log2(F.greatest(F.col("fare"), F.lit(0.0)) + 1))
+    levels = [[F.col("sex")], [F.col("pclass")], [F.floor(F.col("age") / 10)], [fare, F.col("embarked")], [F.substring("cabin", 1, 1)]]
+    found = estimate_from_others(_p(spark, tables_dir), F.col("survived"), "passenger_id", levels, "survival_probability", inertia=30)
+    return found.select("passenger_id", "survived", F.coalesce("survival_probability", F.lit(0.5)).alias("survival_probability"))
