@@ -68,6 +68,22 @@ def ordered_lag(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: s
     return joined.select(*[F.col(c) for c in df.columns], filled.alias(out))
 
 
+def ordered_positions(df: DataFrame, keys: Sequence[str], order: Sequence[str], out: str) -> DataFrame:
+    """The place of every row within ``keys`` in ``order``, from 1. A hot key spans many slices, as in :func:`ordered_lag`:
+    rows are numbered inside their slice, and the rows of the key's earlier slices are added."""
+    from quarry.session import work_root
+
+    work_root(df.sparkSession)
+    sort_cols = [*keys, *order]
+    tagged = df.repartitionByRange(*sort_cols).withColumn("_slice", F.spark_partition_id()).checkpoint(eager=True)
+    rows = tagged.withColumn("_nth", F.row_number().over(Window.partitionBy(*keys, "_slice").orderBy(*order)))
+    earlier = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    counts = tagged.groupBy(*keys, "_slice").agg(F.count(F.lit(1)).alias("_rows"))
+    counts = counts.withColumn("_before", F.coalesce(F.sum("_rows").over(earlier), F.lit(0))).drop("_rows")
+    joined = join_null_safe(rows, counts, [*keys, "_slice"])
+    return joined.select(*[F.col(c) for c in df.columns], (F.col("_before") + F.col("_nth")).cast("bigint").alias(out))
+
+
 def rolling_mean(df: DataFrame, keys: Sequence[str], order: Sequence[str], col: str, out: str) -> DataFrame:
     """Mean of the current and previous row per key; NULL for a key's first row or when either is NULL."""
     lagged = ordered_lag(df, keys, order, col, "_prev")
