@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.llm.words import Words, mix, pieces
+from quarry.llm.words import Words, mix, pieces, spare_name
 
 # a span has its code points and the numbers of its words
 FOUND = "n_words long, n_hit long, items array<string>, spans array<struct<start:int,end:int,first:int,last:int>>"
@@ -241,6 +241,7 @@ def find_leaks(
 
     ``n_hit`` counts the words inside any occurrence of a window of ``window`` consecutive item words (an item of
     fewer words is one window), ``items`` lists the items concerned, and ``spans`` the code-point ranges to cut.
+    A column that is already called ``into`` is replaced; all others stay.
     Null and wordless items are never found, null texts have no words, repeated items count once, and an item
     without an id is found but not listed.
 
@@ -254,14 +255,15 @@ def find_leaks(
     own = F.unhex(F.md5(F.col(text)))
     texts = docs.filter(F.col(text).isNotNull()).select(own.alias("node"), text)
     more = reduce(DataFrame.unionAll, [texts.mapInArrow(_leaking(part), f"node binary, found struct<{FOUND}>") for part in others])
-    more = more.groupBy("node").agg(F.collect_set("found").alias("_more")).withColumnRenamed("node", "_node")
+    node, rest = spare_name(found, "_node"), spare_name(found, "_more")
+    more = more.groupBy(F.col("node").alias(node)).agg(F.collect_set("found").alias(rest))
 
     @F.arrow_udf(FOUND)
     def together(one: pa.Array, more: pa.Array) -> pa.Array:
         rows = [joined_finds([a, *b]) if b else a for a, b in zip(one.to_pylist(), more.to_pylist())]
         return pa.array(rows, one.type)
 
-    return found.join(more, own == F.col("_node"), "left").withColumn(into, together(F.col(into), F.col("_more"))).drop("_node", "_more")
+    return found.join(more, own == F.col(node), "left").withColumn(into, together(F.col(into), F.col(rest))).drop(node, rest)
 
 
 def is_contaminated(found: Column, one_in: int = 20) -> Column:
@@ -278,6 +280,7 @@ def cut_spans(text: Column, spans: Column) -> Column:
 
 def decontaminate(docs: DataFrame, items: DataFrame, text: str = "text", one_in: int = 20) -> DataFrame:
     """Drop the documents that leaked words fill to the limit, and cut shorter leaks out of the others."""
-    searched = find_leaks(docs, items, text=text).filter(~is_contaminated(F.col("_found"), one_in))
-    cut = F.when(F.size("_found.spans") > 0, cut_spans(F.col(text), F.col("_found.spans"))).otherwise(F.col(text))
-    return searched.withColumn(text, cut).drop("_found")
+    into = spare_name(docs, "found")
+    searched = find_leaks(docs, items, into, text).filter(~is_contaminated(F.col(into), one_in))
+    spans = F.col(into)["spans"]
+    return searched.withColumn(text, F.when(F.size(spans) > 0, cut_spans(F.col(text), spans)).otherwise(F.col(text))).drop(into)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.words import spare_name
 from quarry.session import work_root
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -132,15 +133,19 @@ def _with_best_filler(rows: DataFrame, cuts: DataFrame, limit: int) -> DataFrame
     )
 
 
-def mix_sources(docs: DataFrame, key: str = "doc_id", source: str = "source", text: str = "text", limit: int = 3) -> DataFrame:
-    """The documents with ``_size, _source_size, _target, _copies``: how often each enters the mix.
+def mix_sources(docs: DataFrame, into: str = "mix", key: str = "doc_id", source: str = "source", text: str = "text", limit: int = 3) -> DataFrame:
+    """The documents with a column ``into`` of ``size, source_size, target, copies``: how often each enters the mix.
 
     Documents stay where they are: they only look up their source's row, which is broadcast. Null texts have size
-    0, null sources form one source, rows with equal keys are taken alike, an empty table gives an empty result.
+    0, null sources form one source, rows with equal keys are taken alike, an empty table gives an empty result. A
+    column that is already called ``into`` is replaced; all others stay.
     """
-    cuts = source_cuts(docs, key, source, text, limit).select(*[F.col(c).alias(f"_{c}") for c in ("source", "source_size", "target", "whole", "cut", "extra")])
+    name = spare_name(docs, "cuts")
+    cuts = source_cuts(docs, key, source, text, limit).select(F.struct("*").alias(name))
     place, hashed = placed_documents(docs, key)
-    again = (place < F.col("_cut")) | F.array_contains("_extra", hashed)
-    joined = docs.join(few_rows(cuts), docs[source].eqNullSafe(F.col("_source")))
-    copies = F.least(F.lit(limit), F.col("_whole") + again.cast("int")).cast("int")
-    return joined.withColumns({"_size": word_count(docs[text]), "_copies": copies}).drop("_source", "_whole", "_cut", "_extra")
+    own = cuts[name]
+    again = (place < own["cut"]) | F.array_contains(own["extra"], hashed)
+    copies = F.least(F.lit(limit), own["whole"] + again.cast("int")).cast("int")
+    joined = docs.join(few_rows(cuts), docs[source].eqNullSafe(own["source"]))
+    found = F.struct(word_count(docs[text]).alias("size"), own["source_size"].alias("source_size"), own["target"].alias("target"), copies.alias("copies"))
+    return joined.withColumn(into, found).drop(name)

@@ -31,8 +31,7 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many words of every document enter a mix in which sources weigh 1, 2, 3, repeating."""
     mix = mixing.mix_sources(read_table(spark, tables_dir, "documents"))
-    names = {"_size": "size", "_source_size": "source_size", "_target": "target"}
-    return mix.select("doc_id", *[F.col(a).alias(b) for a, b in names.items()], (F.col("_copies") * F.col("_size")).alias("taken"))
+    return mix.select("doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.copies") * F.col("mix.size")).alias("taken"))
 
 
 def document_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.words import spare_name
 from quarry.session import work_root
 
 
@@ -57,3 +58,18 @@ def shard_documents(docs: DataFrame, shards: int = 24, key: str = "doc_id", text
         F.col(key), stored_bytes(F.col(text)).alias("size"), F.coalesce(F.crc32(F.col(text)), F.lit(0)).alias("text_crc32")
     )
     return contiguous_shards(rows, [key, "text_crc32", "size"], "size", shards)
+
+
+def with_shards(docs: DataFrame, shards: int = 24, key: str = "doc_id", text: str = "text") -> DataFrame:
+    """``docs`` with ``shard`` and ``slot``, which replace columns of these names.
+
+    Rows are placed by key and size alone, so texts are moved only once, to their places. Rows that share a key are told
+    apart by their texts' checksums; the n-th of them takes the key's n-th place.
+    """
+    docs = docs.drop("shard", "slot")
+    crc, nth = spare_name(docs, "crc"), spare_name(docs, "nth")
+    numbered = docs.withColumn(crc, F.coalesce(F.crc32(text), F.lit(0))).withColumn(nth, F.row_number().over(Window.partitionBy(key).orderBy(crc)))
+    among = Window.partitionBy(key).orderBy("text_crc32", "shard", "slot")
+    places = shard_documents(docs, shards, key, text).select(F.col(key).alias("key"), F.row_number().over(among).alias("nth"), "shard", "slot")
+    joined = numbered.alias("d").join(places.alias("p"), F.col(f"d.{key}").eqNullSafe(F.col("p.key")) & (F.col(f"d.{nth}") == F.col("p.nth")))
+    return joined.select(*[F.col(f"d.{c}") for c in docs.columns], "p.shard", "p.slot")

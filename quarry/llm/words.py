@@ -12,6 +12,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
 
 _WORD_BYTE = np.zeros(256, bool)
 _WORD_BYTE[0x30:0x3A] = _WORD_BYTE[0x61:0x7B] = _WORD_BYTE[0x80:] = True
@@ -74,3 +75,11 @@ def pieces(texts: pa.Array, most_bytes: int = 1 << 18) -> Iterator[tuple[int, pa
         to = max(at + 1, int(np.searchsorted(ends, done + most_bytes, "right")))
         yield at, texts.slice(at, to - at)
         at = to
+
+
+def spare_name(table: DataFrame, name: str) -> str:
+    """``name``, made longer until the table has no such column, for a column that is dropped again."""
+    taken = {column.lower() for column in table.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name

@@ -124,21 +124,30 @@ def test_mix_reaches_its_targets(spark):
     rng = random.Random(9)
     names = [rng.choice(["a", "a", "a", "a", "b", "c", "d", None]) for _ in range(900)] + ["tiny", "empty"]
     texts = ["w " * rng.randrange(60) for _ in range(900)] + ["one two", None]
-    docs = frame(spark, texts, source=names, _size=["clash"] * len(texts)).drop("_size")
+    docs = frame(spark, texts, source=names, cuts=["clash"] * len(texts), size=["clash"] * len(texts))
     rows = mixing.mix_sources(docs).collect()
+    assert {(r.cuts, r["size"]) for r in rows} == {("clash", "clash")}
     sizes = {s: sum(len((t or "").split()) for t, n in zip(texts, names) if n == s) for s in set(names)}
     want = shares(sizes)
     for name, size in sizes.items():
         own = [r for r in rows if r.source == name]
-        assert all(r._source_size == size and abs(r._target - want[name]) < 1e-6 for r in own)
-        assert abs(sum(r._size * r._copies for r in own) - want[name]) <= 3 + want[name] / 200 and all(0 <= r._copies <= 3 for r in own)
-    assert sorted(mixing.mix_sources(docs).select("doc_id", "_copies").collect()) == sorted((r.doc_id, r._copies) for r in rows)
+        assert all(r.mix.source_size == size and abs(r.mix.target - want[name]) < 1e-6 for r in own)
+        assert abs(sum(r.mix["size"] * r.mix.copies for r in own) - want[name]) <= 3 + want[name] / 200 and all(0 <= r.mix.copies <= 3 for r in own)
+    assert sorted(mixing.mix_sources(docs).select("doc_id", "mix.copies").collect()) == sorted((r.doc_id, r.mix.copies) for r in rows)
 
 
 def test_pipeline_stages(spark, odd):
-    docs = spark.read.parquet(f"{odd}/documents.parquet")
+    # columns with the names that the stages use themselves stay as they are
+    clashing = ["found", "kept", "mix", "cuts", "node", "crc", "nth", "_found", "_source", "_size", "component"]
+    docs = spark.read.parquet(f"{odd}/documents.parquet").withColumns({c: F.col("doc_id") for c in clashing})
+    empty = docs.limit(0)
+    for name, stage in corpus_pipeline.STAGES:
+        assert stage(spark, empty, odd).count() == 0, name
     for name, stage in corpus_pipeline.STAGES[:-1]:
         kept = stage(spark, docs, odd)
         assert kept.columns == docs.columns, name
-        docs = kept
+        docs = kept.checkpoint()
+        assert docs.filter(" or ".join(f"not {c} <=> doc_id" for c in clashing)).count() == 0, name
+    placed = sharding.with_shards(docs.withColumn("shard", F.lit("clash")))
+    assert placed.columns == [*docs.columns, "shard", "slot"] and placed.count() == docs.count()
     assert corpus_pipeline.run(spark, odd).groupBy("shard").agg((F.max("slot") + 1 == F.count("*")).alias("ok")).filter("not ok").count() == 0
