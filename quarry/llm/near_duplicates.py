@@ -31,6 +31,7 @@ FIRST_TURN, LATER_TURNS = (1, 3), (6, 24)  # orders of a sketch's texts, and tex
 PARITIES = [f"parity_{i}" for i in range(4)]
 FEATURES = ["outline", *PARITIES, "size"]  # of a text: whole numbers
 BLOCK = 512  # texts with a common rare run that meet another block of them at once
+WIDE = 4096  # parity bits that texts with a common rare run are compared by
 SEEDS = mix(np.arange(1, SKETCHES + 1, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -140,7 +141,21 @@ def _verify(least: float):
     return check
 
 
+def most_flipped(apart: np.ndarray, bits: int) -> np.ndarray:
+    """Parity bits that may differ between texts with ``apart`` runs in one of them alone.
+
+    Each such run flips one bit, and may flip one back, which becomes frequent as they fill the bits. The allowance for
+    chance is six standard deviations.
+    """
+    return np.minimum(apart, bits / 2 * (1 - np.exp(-2 * apart / bits)) + 3 * bits**0.5)
+
+
 def _neighbours(least: float, most: int):
+    """Pairs of rows with one ``sketch``, different ``home`` and features that allow for the required similarity.
+
+    Rows may also have wider parities (``wide``), and a ``side`` from 0 on if only those of different sides shall meet.
+    """
+
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         before = None
         for batch in batches:
@@ -148,15 +163,21 @@ def _neighbours(least: float, most: int):
             before = rows.slice(max(0, len(rows) - most)).combine_chunks().to_batches()[0] if len(rows) else None
             sketch, home, size = (rows[c].to_numpy() for c in ("sketch", "home", "size"))
             parity = np.stack([rows[c].to_numpy() for c in PARITIES]).view(np.uint64)
+            side, wide = (rows[c].combine_chunks() if c in rows.column_names else None for c in ("side", "wide"))
+            if wide is not None and len(rows):
+                side, wide = side.to_numpy(), np.frombuffer(b"".join(wide.to_pylist()), np.uint64).reshape(len(rows), -1)
             for step in range(1, min(most, len(rows) - 1) + 1):
                 x, y = slice(step, None), slice(None, -step)
-                # so many runs may be in one text alone; long texts flip bits twice, and 50 is six standard deviations
+                # so many runs may be in one text alone
                 apart = (size[x] + size[y]) * (1 - least) / (1 + least) + 1e-6
                 flipped = np.bitwise_count(parity[:, x] ^ parity[:, y]).sum(axis=0, dtype=np.int64)
                 if not (sketch[x] == sketch[y]).any():
                     break  # sorted by sketch, so none is wider
-                fits = (np.abs(size[x] - size[y]) <= apart) & (flipped <= np.minimum(apart, 128 * (1 - np.exp(-apart / 128)) + 50))
+                fits = (np.abs(size[x] - size[y]) <= apart) & (flipped <= most_flipped(apart, 64 * len(PARITIES)))
                 at = np.flatnonzero(fits & (sketch[x] == sketch[y]) & (home[x] != home[y]))
+                if wide is not None:
+                    at = at[(side[at] != side[at + step]) | (side[at] < 0)]
+                    at = at[np.bitwise_count(wide[at] ^ wide[at + step]).sum(axis=1, dtype=np.int64) <= most_flipped(apart[at], WIDE)]
                 yield pa.RecordBatch.from_arrays([rows["node"].take(pa.array(i)).combine_chunks() for i in (at, at + step)], ["a", "b"])
 
     return pairs
@@ -179,11 +200,16 @@ def candidate_pairs(shared: DataFrame, turn: int, least: float) -> DataFrame:
 
 
 def _distinct_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``node, run, wide``: a row per run, and one more per text with its parities."""
     for batch in batches:
         for at, texts in pieces(batch.column(1)):
             runs = labelled_runs(texts)[1]
             keys = batch.column(0).take(pa.array(np.repeat(np.arange(len(runs)) + at, [len(r) for r in runs])))
-            yield pa.RecordBatch.from_arrays([keys, pa.array(np.concatenate(runs).view(np.int64))], ["node", "run"])
+            run = pa.array(np.concatenate(runs).view(np.int64))
+            yield pa.RecordBatch.from_arrays([keys, run, pa.nulls(len(run), pa.binary())], ["node", "run", "wide"])
+            odd = [np.bincount((r >> np.uint64(20) & np.uint64(WIDE - 1)).astype(np.int64), minlength=WIDE) & 1 for r in runs]
+            wide = pa.array([np.packbits(o.astype(np.uint8)).tobytes() for o in odd], pa.binary())
+            yield pa.RecordBatch.from_arrays([batch.column(0).slice(at, len(runs)), pa.nulls(len(runs), pa.int64()), wide], ["node", "run", "wide"])
 
 
 def rare_run_pairs(placed: DataFrame, bodies: DataFrame, least: float) -> DataFrame:
@@ -194,7 +220,8 @@ def rare_run_pairs(placed: DataFrame, bodies: DataFrame, least: float) -> DataFr
     """
     wide = placed.groupBy("sketch").agg(F.count("*").alias("n")).filter(F.col("n") > LATER_TURNS[1] + 1).select("sketch").checkpoint()
     texts = placed.join(wide, "sketch", "left_semi").select("node", F.xxhash64("component").alias("home"), *FEATURES).distinct().checkpoint()
-    runs = bodies.join(texts, "node", "left_semi").select("node", "text").mapInArrow(_distinct_runs, "node binary, run long").checkpoint()
+    found = bodies.join(texts, "node", "left_semi").select("node", "text").mapInArrow(_distinct_runs, "node binary, run long, wide binary").checkpoint()
+    runs = found.filter("run is not null").drop("wide")
     known = runs.join(runs.groupBy("run").agg(F.count("*").alias("n")).checkpoint(), "run")
     nth = F.row_number().over(Window.partitionBy("node").orderBy("n", "run"))
     first = known.withColumn("nth", nth).join(texts, "node").filter(F.col("nth") <= F.col("size") - F.ceil(F.col("size") * least - 1e-6) + 1).checkpoint()
@@ -202,7 +229,10 @@ def rare_run_pairs(placed: DataFrame, bodies: DataFrame, least: float) -> DataFr
     blocks = F.expr(f"cast(ceil(m / {BLOCK}) as int)")
     met = first.join(apart.select("run", blocks.alias("blocks")).checkpoint(), "run").withColumn("own", F.expr("pmod(xxhash64(node), blocks)"))
     met = met.withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
-    met = met.select("node", F.xxhash64("run", F.least("own", "other"), F.greatest("own", "other")).alias("sketch"), *FEATURES, "home")
+    # where two blocks meet, texts of one block don't meet each other again
+    side = F.when(F.col("own") == F.col("other"), -1).otherwise(F.col("own"))
+    met = met.select("node", F.xxhash64("run", F.least("own", "other"), F.greatest("own", "other")).alias("sketch"), *FEATURES, "home", side.alias("side"))
+    met = met.join(found.filter("wide is not null").select("node", "wide"), "node")
     pairs = met.repartition("sketch").sortWithinPartitions("sketch").mapInArrow(_neighbours(least, 3 * BLOCK), "a binary, b binary")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
@@ -247,8 +277,8 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", le
 
     Exact copies are one text from the start and are never compared with each other. Two texts are linked if
     their aligned runs of five words make up at least ``least`` of all their runs. Null texts, and texts without
-    words except exact copies, stay alone; rows that share a key are one document; a null key is ignored in
-    naming a class. The result has one row per input row.
+    words except exact copies, stay alone; rows that share a key are classed each by its own text; a null key is ignored
+    in naming a class. The result has one row per input row.
     """
     work_root(docs.sparkSession)
     own = F.when(F.col(text).isNotNull(), F.unhex(F.md5(F.col(text))))
