@@ -27,6 +27,31 @@ BLANK = "▁"  # stands for a space in the vocabulary
 MOST_CACHED = 1_000_000
 
 
+TAIL = 4
+
+
+class Endings(dict):
+    """Lengths of the vocabulary entries that a text may end with, longest first, by its last ``TAIL`` characters.
+
+    Lengths up to ``TAIL`` are certain; longer entries only share these characters. A single character always counts.
+    """
+
+    def __init__(self, vocabulary: dict[str, float]):
+        super().__init__()
+        self.vocabulary = vocabulary
+        self.longer: dict[str, set[int]] = {}
+        for piece in vocabulary:
+            if len(piece) > TAIL:
+                self.longer.setdefault(piece[-TAIL:], set()).add(len(piece))
+
+    def __missing__(self, tail: str) -> tuple[int, ...]:
+        if len(self) >= MOST_CACHED:
+            self.clear()
+        short = (n for n in range(TAIL, 1, -1) if tail[-n:] in self.vocabulary)
+        found = self[tail] = (*sorted(self.longer.get(tail, ()), reverse=True), *short, 1)
+        return found
+
+
 class PrefixCounts(dict):
     """Token count of a stretch of normalised text, by stretch; computed when first asked for."""
 
@@ -37,11 +62,7 @@ class PrefixCounts(dict):
         self.model = model = sentencepiece.SentencePieceProcessor(model_file=model_file)
         ids = [i for i in range(model.get_piece_size()) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i) or model.is_unused(i))]
         self.rank = {model.id_to_piece(i): model.get_score(i) for i in ids}
-        # lengths of vocabulary entries by their last two characters, longest first
-        lengths: dict[str, set[int]] = {}
-        for piece in self.rank:
-            lengths.setdefault(piece[-2:], {1}).add(len(piece))
-        self.lengths = {tail: sorted(found, reverse=True) for tail, found in lengths.items()}
+        self.endings = Endings(self.rank)
         inner = {pair for piece in self.rank for pair in zip(piece, piece[1:])}
         if any(b == BLANK != a for a, b in inner) or any("\n" in pair for pair in inner):
             raise ValueError("this vocabulary has entries that span words; texts cannot be cut into stretches")
@@ -61,20 +82,28 @@ class PrefixCounts(dict):
         """Whether the encoding of two tokens' text is these two; an empty ``a`` stands for the start."""
         known = self.pairs.get((a, b))
         if known is None:
+            if len(self.pairs) >= MOST_CACHED:
+                self.pairs.clear()
             known = self.pairs[a, b] = self.merged(a + b) == ([a, b] if a else [b])
         return known
 
     def prefixes(self, stretch: str) -> list[int]:
         """Token counts of ``stretch[:1], stretch[:2], ..``; a character outside the vocabulary counts its bytes."""
         counts, last = [0], [""]
+        rank, pairs, endings = self.rank, self.pairs, self.endings
+        padded = "\0" * (TAIL - 1) + stretch
         for end in range(1, len(stretch) + 1):
-            for length in self.lengths.get(stretch[max(0, end - 2) : end], (1,)):
+            for length in endings[padded[end - 1 : end - 1 + TAIL]]:
                 start = end - length
-                token = stretch[max(0, start) : end]
-                if start < 0 or not (length == 1 or token in self.rank):
+                if start < 0:
+                    continue
+                token = stretch[start:end]
+                if length > TAIL and token not in rank:
                     continue
-                if self.may_follow(last[start], token):
-                    counts.append(counts[start] + (1 if token in self.rank else len(token.encode())))
+                before = last[start]
+                follows = pairs.get((before, token))
+                if follows or follows is None and self.may_follow(before, token):
+                    counts.append(counts[start] + (1 if length > 1 or token in rank else len(token.encode())))
                     last.append(token)
                     break
         return counts[1:]
