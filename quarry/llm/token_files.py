@@ -9,7 +9,6 @@ from __future__ import annotations
 
 import json
 import os
-import re
 import zlib
 from collections.abc import Iterator
 
@@ -19,10 +18,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.id_coder import Coded, decode, encode
+from quarry.llm.token_alignment import LONG_GAP, ByteTokens
 
 TOKENIZER = "byte_bpe_50k.json"
 SEGMENT_IDS = 4_000_000
-MOST_CACHED = 500_000
 KINDS = {
     "segment": pa.int32(), "docs": pa.list_(pa.int64()), "lengths": pa.list_(pa.int64()), "n": pa.int64(), "block": pa.int32(),
     "ids": pa.binary(), "counts": pa.binary(), "digits": pa.binary(), "crc32": pa.binary(), "payload": pa.binary(),
@@ -33,37 +32,24 @@ STORED = (
 )
 
 
-class IdBytes(dict):
-    """Token ids of a stretch of text as little-endian 32-bit numbers, by stretch.
+class IdBytes:
+    """Token ids of texts as little-endian 32-bit numbers.
 
-    Byte-level vocabularies that split texts into words before merging never join a blank to what stands before
-    it. Such texts are cut before single blanks, so equal words are encoded once; all others are encoded whole.
+    Most texts go through the faster encoder of :class:`ByteTokens`, which gives the same ids. Those with a special
+    token's string, or very long white space, go through the tokenizer itself.
     """
 
     def __init__(self, tokenizer_file: str):
         from tokenizers import Tokenizer
 
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        parts = json.loads(self.tokenizer.to_str())
-        before = parts.get("pre_tokenizer") or {}
-        self.cuts = before.get("type") == "ByteLevel" and before.get("use_regex", True) and not before.get("add_prefix_space") and not parts.get("normalizer")
-        self.special = [t["content"] for t in parts.get("added_tokens", [])]
+        self.fast = ByteTokens(tokenizer_file).fast
+        self.special = [t["content"] for t in json.loads(self.tokenizer.to_str()).get("added_tokens", [])]
 
     def of(self, text: str) -> bytes:
-        # a run of blanks is split by rules that look at all of it
-        if not self.cuts or re.search(r"\s (?:\s|$)|^ | $", text) or any(s in text for s in self.special):
-            return self.encoded([text])[0]
-        stretches = text.replace(" ", "\0 ").split("\0") if "\0" not in text else [text]
-        if new := [s for s in set(stretches) if s not in self]:
-            if len(self) > MOST_CACHED:
-                self.clear()
-                new = list(set(stretches))
-            self.update(zip(new, self.encoded(new)))
-        return b"".join(map(self.__getitem__, stretches))
-
-    def encoded(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        if self.fast and not LONG_GAP.search(text) and not any(s in text for s in self.special):
+            return self.fast.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
 
 _encoders: dict[str, IdBytes] = {}  # per Python process, so that tasks share what they have encoded
