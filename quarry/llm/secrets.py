@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quarry.session import work_root
+
 SECRET_LABELS = r"password|passwd|secret|token|api_?key"  # with long values, these are reported on their own
 # a label may have a prefix, as in db_password or aws_secret_access_key
 OTHER_LABELS = r"pwd|(?<![A-Za-z0-9])pass(?:phrase)?|(?:secret|access|private|account|signing|encryption)[_-]?(?:access[_-]?)?key"
@@ -40,6 +42,7 @@ KINDS = [*STRONG, *WEAK]
 # which part of a credential a kind stands for
 ROLES = {"assign": "secret", "access": "who", "hex": "secret", "identifier": "who", "candidate": "secret", "endpoint": "where", "opaque": "secret"}
 SPAN = "array<struct<start:int,kind:int,end:int>>"
+STRETCH = 256
 
 
 def spans_of(text: Column, kind: str) -> Column:
@@ -52,7 +55,7 @@ def spans_of(text: Column, kind: str) -> Column:
     regex = F.lit(pattern)
     whole, values, gaps = F.regexp_extract_all(text, regex, F.lit(0)), F.regexp_extract_all(text, regex, F.lit(group)), F.split(text, pattern, -1)
     parts = F.arrays_zip(gaps.alias("gap"), whole.alias("hit"), values.alias("value"))
-    zero = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as {SPAN})").alias("found"))
+    none = F.expr(f"cast(array() as {SPAN})")
 
     def step(state: Column, part: Column) -> Column:
         start = state["at"] + F.length(part["gap"])
@@ -61,9 +64,22 @@ def spans_of(text: Column, kind: str) -> Column:
         keep = F.coalesce(F.length(part["value"]) >= least, F.lit(False))
         return F.struct(end.alias("at"), F.when(keep, F.concat(state["found"], F.array(span))).otherwise(state["found"]).alias("found"))
 
-    return F.when(F.coalesce(F.rlike(text, regex), F.lit(False)), F.aggregate(parts, zero, step, lambda s: s["found"])).otherwise(
-        F.expr(f"cast(array() as {SPAN})")
-    )
+    def gathered(parts: Column) -> Column:
+        """Adding to an array copies it, so spans are gathered by stretches of parts first."""
+
+        def stretch(state: Column, first: Column) -> Column:
+            start = F.struct(state["at"].alias("at"), none.alias("found"))
+            return F.aggregate(
+                F.slice(parts, first, F.lit(STRETCH)), start, step,
+                lambda s: F.struct(s["at"].alias("at"), F.concat(state["found"], F.array(s["found"])).alias("found")),
+            )
+
+        zero = F.struct(F.lit(0).alias("at"), F.expr(f"cast(array() as array<{SPAN}>)").alias("found"))
+        return F.aggregate(F.sequence(F.lit(1), F.size(parts), F.lit(STRETCH)), zero, stretch, lambda s: F.flatten(s["found"]))
+
+    # within a lambda the parts are a value; the expression itself would be computed anew for every stretch
+    spans = F.get(F.transform(F.array(parts), gathered), F.lit(0))
+    return F.when(F.coalesce(F.rlike(text, regex), F.lit(False)), spans).otherwise(none)
 
 
 def written(spans: Column) -> Column:
@@ -99,13 +115,14 @@ def find_secrets(docs: DataFrame, key: str = "doc_id", text: str = "text", reach
     ``strong`` holds what is reported on its own, ``spans`` also the linked weak parts; ``kind`` is an index into
     ``KINDS``. Null and empty texts have no spans; repeated rows get equal results; one output row per input row.
     """
+    work_root(docs.sparkSession)
     body = F.coalesce(F.col(text), F.lit(""))
     found = docs.select(
         F.col(key).alias("_key"),
         F.xxhash64(F.col(key), body).alias("key"),
         F.concat(*[spans_of(body, k) for k in STRONG]).alias("strong"),
         F.concat(*[spans_of(body, k) for k in WEAK]).alias("weak"),
-    )
+    ).checkpoint()  # spans alone: the texts are searched once
     parts = found.filter(F.size("weak") > 0).select("key", F.explode(F.concat("strong", "weak")).alias("s")).select("key", "s.*").distinct()
     linked = linked_parts(parts, reach).groupBy("key").agg(F.collect_list(F.struct("start", "kind", "end")).alias("linked"))
     return found.join(linked, "key", "left").select(
