@@ -63,10 +63,13 @@ class ContextTrees:
             use = place[row] >= 0
             count = np.zeros((len(strong), *shape))
             np.add.at(count, (place[row][use], language[use], quad[use, ORDER]), times[use])
-            every, kinds = count.sum(2, keepdims=True), (count > 0).sum(2, keepdims=True)
-            shorter = chance[parents[kept[strong] % size ** max(0, length - 1)]] if length else chance[[0] * len(strong)]
-            escape = np.where(every > 0, kinds / np.maximum(every + kinds, 1), 1.0)
-            here = np.where(count > 0, count / np.maximum(every + kinds, 1), escape * shorter)
+            met = count > 0
+            every, kinds = count.sum(2, keepdims=True), met.sum(2, keepdims=True)
+            # the arrays are large: the shorter context's chances are turned into this one's in place
+            here = chance[parents[kept[strong] % size ** max(0, length - 1)]] if length else chance[[0] * len(strong)]
+            here *= np.where(every > 0, kinds / np.maximum(every + kinds, 1), 1.0)
+            np.divide(count, np.maximum(every + kinds, 1), out=here, where=met)
+            del count, met
             index = np.full(size**length, -1)
             index[kept[strong]] = np.arange(len(strong))
             if length == 0:
@@ -86,7 +89,11 @@ class ContextTrees:
             own = owners[length - 1][np.arange(size**ORDER) % size**length]
             rows = np.where(own >= 0, own + starts[length - 1], rows)
         self.rows = rows.astype(np.int32)
-        self.bits = -np.log2(np.concatenate(tables)).transpose(0, 2, 1).reshape(-1, len(self.languages))
+        del chance, here
+        bits = np.concatenate(tables)
+        tables.clear()
+        np.negative(np.log2(bits, out=bits), out=bits)
+        self.bits = bits.transpose(0, 2, 1).reshape(-1, len(self.languages))
 
     def code_lengths(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Bits of each text in each language, and the texts' byte counts."""
