@@ -24,6 +24,13 @@ def test_csv_roundtrip_keeps_awkward_text(spark, scratch):
     assert back.exceptAll(df).count() == 0 and df.exceptAll(back).count() == 0
 
 
+def test_large_export_is_split_into_files_of_bounded_size(spark, scratch):
+    files.write_csv(spark.range(files.CSV_FILE_ROWS + 1).coalesce(1), f"{scratch}/large")
+    back = files.read_csv(spark, f"{scratch}/large", "id bigint")
+    per_file = back.groupBy("_metadata.file_path").count().collect()
+    assert sorted(r["count"] for r in per_file) == [1, files.CSV_FILE_ROWS]
+
+
 def test_header_only_file_gives_no_rows(spark, scratch):
     os.makedirs(f"{scratch}/h")
     with open(f"{scratch}/h/empty.csv", "w") as fh:
