@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.operators.cleaning import keep_first
 from quarry.plans.listing_files import CONTENT, PATH_DATE
 from quarry.session import run_dir
 from quarry.sources import files
@@ -32,10 +33,11 @@ def listing_day() -> Column:
 def counted_rows(rows: DataFrame) -> DataFrame:
     """The row that counts for every listing and day: of the latest-arriving file, the one with the smallest values.
 
-    Both steps combine rows before they are shuffled, so repeated lines and busy listings stay cheap.
+    Each task drops what can't count before the one shuffle, so repeated lines and busy listings stay cheap.
     """
-    per_file = rows.withColumn("day", listing_day()).groupBy("id", "day", *ARRIVED).agg(F.min(F.struct(*STATE)).alias("state"))
-    return last_row(per_file, ARRIVED)
+    order = [*[F.desc(c) for c in ARRIVED], *[F.asc_nulls_first(c) for c in STATE]]
+    found = keep_first(rows.withColumn("day", listing_day()), ["id", "day"], order)
+    return found.select("id", "day", F.struct(*ARRIVED).alias("arrived"), F.struct(*STATE).alias("state"))
 
 
 def last_row(rows: DataFrame, order: list[str]) -> DataFrame:

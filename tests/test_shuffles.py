@@ -4,7 +4,7 @@ import datetime as dt
 
 import pytest
 
-from quarry.plans import listing_etl
+from quarry.plans import listing_etl, listing_history
 from quarry.sources.tables import RAW_LISTINGS
 
 
@@ -29,3 +29,9 @@ def test_files_are_skipped_and_filled_where_their_rows_are(rows):
     cleaned, _ = listing_etl.batch_load_runs(listing_etl.skip_handled_files(rows, ledger))
     assert count(cleaned, "SortMergeJoin") == 0
     assert cleaned.select("file_name").distinct().collect() == [("0.csv",)] and cleaned.count() == 4
+
+
+def test_history_finds_the_counted_rows_in_one_shuffle(rows):
+    counted = listing_history.counted_rows(rows)
+    assert count(counted, "Exchange hashpartitioning") == 1
+    assert counted.select("id", "arrived.file_name").orderBy("id").collect() == [(0, "1.csv"), (1, "1.csv"), (2, "1.csv")]
