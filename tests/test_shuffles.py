@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import listing_etl, listing_history
 from quarry.sources.tables import RAW_LISTINGS
@@ -35,3 +36,10 @@ def test_history_finds_the_counted_rows_in_one_shuffle(rows):
     counted = listing_history.counted_rows(rows)
     assert count(counted, "Exchange hashpartitioning") == 1
     assert counted.select("id", "arrived.file_name").orderBy("id").collect() == [(0, "1.csv"), (1, "1.csv"), (2, "1.csv")]
+
+
+def test_duplicates_are_told_apart_in_one_pass(rows):
+    outcome = listing_etl.tolerant_outcome(rows)
+    assert count(outcome, "SortMergeJoin") == 1
+    found = outcome.groupBy("id").agg(F.count_if(F.col("status") == "loaded"), F.count("*")).orderBy("id").collect()
+    assert found == [(0, 1, 3), (1, 1, 3), (2, 1, 2)]
