@@ -43,3 +43,8 @@ def test_duplicates_are_told_apart_in_one_pass(rows):
     assert count(outcome, "SortMergeJoin") == 1
     found = outcome.groupBy("id").agg(F.count_if(F.col("status") == "loaded"), F.count("*")).orderBy("id").collect()
     assert found == [(0, 1, 3), (1, 1, 3), (2, 1, 2)]
+
+
+def test_staged_files_are_judged_where_their_rows_are(rows):
+    history, _ = listing_etl.staged_outcome(rows)
+    assert count(history, "SortMergeJoin") == 0 and history.count() == 8
