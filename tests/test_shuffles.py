@@ -48,3 +48,8 @@ def test_duplicates_are_told_apart_in_one_pass(rows):
 def test_staged_files_are_judged_where_their_rows_are(rows):
     history, _ = listing_etl.staged_outcome(rows)
     assert count(history, "SortMergeJoin") == 0 and history.count() == 8
+
+
+def test_refused_files_are_left_out_where_their_rows_are(rows):
+    accepted, _ = listing_etl.per_file_outcome(rows)
+    assert count(accepted, "SortMergeJoin") == 0 and accepted.count() == 8
