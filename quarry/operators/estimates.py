@@ -34,15 +34,24 @@ def estimate_from_others(
     rows = df.withColumn("_like", like)
     own = rows.groupBy("_like").agg(F.coalesce(F.sum(units), F.lit(0)).alias("_sum"), F.count(units).alias("_n"))
 
-    others = own.agg(F.sum("_sum")).scalar() - F.sum("_sum").over(Window.partitionBy("_like.key"))
-    n = own.agg(F.sum("_n")).scalar() - F.sum("_n").over(Window.partitionBy("_like.key"))
-    found = own.withColumn("_expected", F.when(n > 0, others / n))
+    # A key's own part of every group is taken first. Its rows travel and are sorted once, in an order that has the rows of
+    # each level together.
+    names = [f"a{i}" for i in range(len(attributes))]
+    found = own.select("_like.*", "_sum", "_n").repartition("key").sortWithinPartitions("key", *names)
+    mine = Window.partitionBy("key")
+    others = own.agg(F.sum("_sum")).scalar() - F.sum("_sum").over(mine)
+    n = own.agg(F.sum("_n")).scalar() - F.sum("_n").over(mine)
+    found = found.withColumn("_expected", F.when(n > 0, others / n))
     for depth in depths:
-        shared = F.struct(*[F.col(f"_like.a{i}") for i in range(depth)])
+        mine = Window.partitionBy("key", *names[:depth])  # a row per combination of attributes that the key has had
+        found = found.withColumns({f"_own{depth}": F.sum("_sum").over(mine), f"_own_n{depth}": F.sum("_n").over(mine)})
+    found = found.drop("_sum", "_n")
+    for depth in depths:
+        shared = F.struct(*[F.col(f"_like.{a}") for a in names[:depth]])
         group = own.groupBy(shared.alias("_group")).agg(F.sum("_sum").alias("_all"), F.sum("_n").alias("_all_n"))
-        mine = Window.partitionBy("_like.key", "_group")  # a row per combination of attributes that the key has had
-        found = found.withColumn("_group", shared).withColumns({"_own": F.sum("_sum").over(mine), "_own_n": F.sum("_n").over(mine)})
-        found = found.join(group, "_group")
-        others, n = F.col("_all") - F.col("_own"), F.col("_all_n") - F.col("_own_n")
-        found = found.withColumn("_expected", (others + inertia * F.col("_expected")) / (n + inertia)).select(*own.columns, "_expected")
-    return rows.join(found.select("_like", (F.col("_expected") / 10**digits).alias(out)), "_like").drop("_like")
+        found = found.withColumn("_group", F.struct(*names[:depth])).join(group, "_group")
+        others, n = F.col("_all") - F.col(f"_own{depth}"), F.col("_all_n") - F.col(f"_own_n{depth}")
+        found = found.withColumn("_expected", (others + inertia * F.col("_expected")) / (n + inertia))
+        found = found.drop("_group", "_all", "_all_n", f"_own{depth}", f"_own_n{depth}")
+    found = found.select(F.struct("key", *names).alias("_like"), (F.col("_expected") / 10**digits).alias(out))
+    return rows.join(found, "_like").drop("_like")

@@ -1,6 +1,7 @@
 """Estimates from other rows: against plain Python, free of the row's own value, and good enough on whole tables."""
 
 import math
+import re
 
 from pyspark.sql import functions as F
 
@@ -54,3 +55,11 @@ def test_survival_is_predicted_without_the_passengers_own_fate(spark, scratch, s
     rate = sum(r.survived for r in before.values()) / len(before)
     error = sum((r.survival_probability - r.survived) ** 2 for r in before.values()) / len(before)
     assert len(before) == table.count() and error <= 0.95 * rate * (1 - rate)
+
+
+def test_rows_of_a_key_are_brought_together_once(spark):
+    df = spark.createDataFrame(ROWS, "id long, area string, room string, v double")
+    found = estimate_from_others(df, F.col("v"), "id", [[F.col("area")], [F.col("room")]], "e")
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Window [") == 3
+    assert len(re.findall(r"Exchange hashpartitioning\((?:key|_w\d+)#", plan)) == 1
