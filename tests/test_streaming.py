@@ -52,6 +52,19 @@ def test_dedupe_merge_replay_adds_nothing(spark, scratch):
     assert sorted((r.id, r.batch_no) for r in out) == [(1, 1), (4, 2)]
 
 
+def test_a_first_batch_is_stored_without_being_kept_for_comparison(spark, scratch, monkeypatch):
+    rows = spark.createDataFrame([tuple(row(1, "a.csv", at(1)).values()), tuple(row(2, "a.csv", at(1)).values())], RAW_LISTINGS)
+
+    def persist(*args):
+        raise AssertionError("there is no earlier batch to compare with")
+
+    monkeypatch.setattr(type(rows), "persist", persist)
+    streams.merge_batch(rows, 0, f"{scratch}/merge")
+    streams.ingest_batch(rows, 0, _ledger(spark, []), f"{scratch}/ingest")
+    assert [r.id for r in runner.read_batches(spark, f"{scratch}/merge/merged", streams.MERGED).collect()] == [1]
+    assert [r.id for r in runner.read_batches(spark, f"{scratch}/ingest/processed", streams.INGEST_STORED).collect()] == [1]
+
+
 def test_files_to_bronze_restart_keeps_every_row_once(spark, scratch):
     landing, root = f"{scratch}/landing", f"{scratch}/bronze"
     land(landing, "a.csv", [row(1, "a.csv", at(1)), row(1, "a.csv", at(1))], 1)
