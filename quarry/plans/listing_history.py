@@ -40,26 +40,27 @@ def counted_rows(rows: DataFrame) -> DataFrame:
     return found.select("id", "day", F.struct(*ARRIVED).alias("arrived"), F.struct(*STATE).alias("state"))
 
 
-def last_row(rows: DataFrame, order: list[str]) -> DataFrame:
-    """``id, day, arrived, state`` of the last row per listing and day."""
-    found = rows.groupBy("id", "day").agg(F.max_by(F.struct(F.struct(*ARRIVED).alias("arrived"), "state"), F.struct(*order)).alias("last"))
+def last_stored(days: DataFrame, *columns: str) -> DataFrame:
+    """``columns`` of the row that counts per listing and day: the last run's, as a run stores only what counts for more
+    than the rows before it."""
+    found = days.groupBy("id", "day").agg(F.max_by(F.struct(*columns), "batch_id").alias("last"))
     return found.select("id", "day", "last.*")
 
 
 def versions_of(days: DataFrame) -> DataFrame:
     """A version starts on each day on which a listing differs from its day before. A listing has one row a day, so its
-    days fit one window."""
+    days fit one window. ``state`` stays one column until then, or the rows would be shuffled with every value twice."""
     in_order = Window.partitionBy("id").orderBy("day")
     # NULL equals NULL and NaN equals NaN within structs; the lag of the first day is a NULL struct
-    changed = days.withColumn("_before", F.lag(F.struct(*STATE)).over(in_order)).filter(~F.struct(*STATE).eqNullSafe(F.col("_before")))
+    changed = days.withColumn("_before", F.lag("state").over(in_order)).filter(~F.col("state").eqNullSafe(F.col("_before")))
     dated = {"version": F.row_number().over(in_order), "valid_from": F.col("day"), "valid_to": F.lead("day").over(in_order)}
-    return conform(changed.withColumns(dated), VERSIONS)
+    return conform(changed.withColumns(dated).select("id", "state.*", *dated), VERSIONS)
 
 
 def stored_days(spark: SparkSession, root: str, upto: int) -> DataFrame:
-    """The days of all runs up to ``upto``; of two deliveries of one file, the later run's row counts."""
+    """The days of all runs up to ``upto``."""
     days = runner.read_batches(spark, f"{root}/days", DAYS).filter(F.col("batch_id") <= upto)
-    return days.select("id", "day", *ARRIVED, "batch_id", F.struct(*STATE).alias("state"))
+    return days.select("id", "day", "batch_id", F.struct(*ARRIVED).alias("arrived"), F.struct(*STATE).alias("state"))
 
 
 def update_history(rows: DataFrame, root: str) -> DataFrame:
@@ -71,27 +72,34 @@ def update_history(rows: DataFrame, root: str) -> DataFrame:
     """
     spark = rows.sparkSession
     run = runner.next_batch(spark, f"{root}/runs", RUNS)
-    known = last_row(stored_days(spark, root, run - 1), [*ARRIVED, "batch_id"]).withColumnsRenamed({"arrived": "_arrived", "state": "_state"})
+    known = last_stored(stored_days(spark, root, run - 1), "arrived", "state").withColumnsRenamed({"arrived": "_arrived", "state": "_state"})
     # a file that is delivered again may hold rows it lacked before
     smaller = (F.col("arrived") == F.col("_arrived")) & (F.col("state") < F.col("_state"))
     news = counted_rows(rows).join(known, ["id", "day"], "left").filter(F.col("_arrived").isNull() | (F.col("arrived") > F.col("_arrived")) | smaller)
     runner.write_batch(conform(news.select("id", "day", "arrived.*", "state.*"), DAYS), f"{root}/days", run)
 
-    days = stored_days(spark, root, run)
-    touched = days.filter(F.col("batch_id") == run).select("id").distinct()
-    days = last_row(days.join(touched, "id", "left_semi"), [*ARRIVED, "batch_id"])
-    runner.write_batch(versions_of(days.select("id", "day", "state.*")), f"{root}/versions", run)
+    days = stored_days(spark, root, run).filter(F.col("id").isNotNull())
+    if run > 0:  # the first run has one row per listing and day, and all of them are news
+        touched = days.filter(F.col("batch_id") == run).select("id").distinct()
+        days = last_stored(days.join(touched, "id", "left_semi"), "state")
+    runner.write_batch(versions_of(days), f"{root}/versions", run)
     counts = runner.read_batches(spark, f"{root}/versions", VERSIONS).filter(F.col("batch_id") == run).agg(F.count("*").alias("versions"))
     files.write_report(counts.filter("versions > 0"), runner.batch_folder(f"{root}/runs", run), mode="overwrite")
     return read_history(spark, root)
 
 
 def read_history(spark: SparkSession, root: str) -> DataFrame:
-    """All versions of all listings, as the last run that touched each listing left them."""
-    runs = runner.next_batch(spark, f"{root}/runs", RUNS)
-    stored = runner.read_batches(spark, f"{root}/versions", VERSIONS).filter(F.col("batch_id") < runs)
-    last = stored.groupBy("id").agg(F.max("batch_id").alias("batch_id"))
-    return conform(stored.join(last, ["id", "batch_id"], "left_semi"), VERSIONS)
+    """All versions of all listings, as the last run that touched each listing left them.
+
+    What the newest run wrote is current as it is; only the versions of earlier runs are looked up.
+    """
+    newest = runner.next_batch(spark, f"{root}/runs", RUNS) - 1
+    stored = runner.read_batches(spark, f"{root}/versions", VERSIONS).filter(F.col("batch_id") <= newest)
+    current = stored.filter(F.col("batch_id") == newest)
+    if newest > 0:
+        last = stored.groupBy("id").agg(F.max("batch_id").alias("batch_id"))
+        current = current.unionByName(stored.filter(F.col("batch_id") < newest).join(last, ["id", "batch_id"], "left_semi").select(current.columns))
+    return conform(current, VERSIONS)
 
 
 def listings_on(history: DataFrame, day: str) -> DataFrame:

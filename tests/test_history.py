@@ -40,6 +40,20 @@ def test_undated_names_count_for_the_day_they_arrive(spark, scratch):
     assert [(r.valid_from, r.valid_to) for r in found.orderBy("version").collect()] == [(dt.date(2023, 1, 4), dt.date(2023, 1, 6)), (dt.date(2023, 1, 6), None)]
 
 
+def test_a_file_that_comes_again_corrects_its_day(spark, scratch):
+    listing_history.update_history(rows(spark, row(1, name(1), at(1), price=50), row(1, name(2), at(2), price=60)), scratch)
+    # of rows from one file the smallest counts, whichever delivery held it
+    again = rows(spark, row(1, name(1), at(1), price=40), row(1, name(2), at(2), price=70))
+    assert dated(listing_history.update_history(again, scratch)) == [(1, 1, 40, 1, 2), (1, 2, 60, 2, None)]
+    assert dated(listing_history.update_history(again, scratch)) == [(1, 1, 40, 1, 2), (1, 2, 60, 2, None)]
+
+
+def test_rows_without_an_id_have_no_history(spark, scratch):
+    for day in (1, 2):
+        found = listing_history.update_history(rows(spark, row(None, name(day), at(day)), row(day, name(day), at(day))), scratch)
+    assert dated(found) == [(1, 1, 120, 1, None), (2, 1, 120, 2, None)]
+
+
 def test_history_in_parts_equals_one_built_anew(spark, scratch, sf001):
     raw = read_table(spark, sf001, "raw_listings")
     part = F.pmod(F.xxhash64("file_name"), 3)

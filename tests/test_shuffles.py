@@ -38,6 +38,11 @@ def test_history_finds_the_counted_rows_in_one_shuffle(rows):
     assert counted.select("id", "arrived.file_name").orderBy("id").collect() == [(0, "1.csv"), (1, "1.csv"), (2, "1.csv")]
 
 
+def test_a_first_history_is_read_as_it_was_written(rows, scratch):
+    history = listing_history.update_history(rows, scratch)
+    assert count(history, "Exchange") == 0 and history.count() == 3
+
+
 def test_duplicates_are_told_apart_in_one_pass(rows):
     outcome = listing_etl.tolerant_outcome(rows)
     assert count(outcome, "SortMergeJoin") == 1
