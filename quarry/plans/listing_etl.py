staged_listing_load: read new and pending rows once

Symptom: loading 2.63 million staged listing rows read 10.6 million.
Evidence: the rows were read once to number their files and again to be kept in memory. That second step was started by several parts of one job at the same time, so executors repeated 1.5 million rows of it. The list of failed files was then worked out anew for each of the three tables written.
Fix: keep the new rows as they are read and number the files from them. Two short jobs, one after the other, fill what is kept before any step uses it in several places. The failed files are kept too, one small row each, and rows are judged before they get their file's number, which saves a join.
Effect: at 1 GB of input CPU 858 -> 641 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 15.65 -> 8.12 GB, longest task 23 -> 18 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 4487 -> 3209 s, shuffle 0.05 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 96.16 -> 48.75 GB, longest task 32 -> 22 s, peak JVM execution memory of a task 111 -> 111 MB; with hot keys, at 1 GB of input CPU 1012 -> 754 s, shuffle 0.01 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 15.51 -> 8.01 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -516,14 +516,19 @@ def staged_listing_load(spark: SparkSession, tables_dir: str, out_dir: str | Non
     root = out_dir or run_dir(spark, "staged_listing_load")
     run = runner.next_batch(spark, f"{root}/files", STAGED_FILES)
     before = runner.earlier_batches(spark, f"{root}/files", run, STAGED_FILES)
-    new = skip_handled_files(_raw(spark, tables_dir), before)
+    new = skip_handled_files(_raw(spark, tables_dir), before).persist(StorageLevel.MEMORY_AND_DISK)
     last = before.agg(F.coalesce(F.max("batch_no"), F.lit(0))).first()[0]
-    positions = file_positions(new).select(*ARRIVAL, (F.col("batch_no") + last).alias("batch_no"))
+    positions = file_positions(new).select(*ARRIVAL, (F.col("batch_no") + last).alias("batch_no")).persist()
     pending = runner.read_batches(spark, f"{root}/staging", STAGED_ROWS).filter(F.col("batch_id") == run - 1)
-    staging = conform(new.join(F.broadcast(positions), on=ARRIVAL), STAGED_ROWS).unionByName(conform(pending, STAGED_ROWS))
-    staging = staging.persist(StorageLevel.MEMORY_AND_DISK)
-    history, failed = staged_outcome(staging)
-    numbers = staging.select("file_name", "batch_no").distinct()
+    pending = conform(pending, STAGED_ROWS).persist(StorageLevel.MEMORY_AND_DISK)
+    # a row without a file name or time belongs to no batch
+    history, failed = staged_outcome(conform(new.dropna(subset=ARRIVAL), RAW_LISTINGS).unionByName(conform(pending, RAW_LISTINGS)))
+    failed = failed.persist()
+    # These two counts are the first to need the new and the pending rows, one job each, so both are read once. In a
+    # job that uses rows in several places before they are kept, each place would read them again.
+    log.info("%s new files; %s staged files can't be loaded", positions.count(), failed.count())
+    numbers = positions.dropna().unionByName(pending.select(*positions.columns).distinct()).select("file_name", "batch_no")
+    staging = conform(new.join(F.broadcast(positions), on=ARRIVAL), STAGED_ROWS).unionByName(pending)
     runner.write_batch(conform(history.join(F.broadcast(numbers), on="file_name"), HISTORY_ROWS), f"{root}/history", run)
     runner.write_batch(conform(staging.join(F.broadcast(failed), on="file_name", how="left_semi"), STAGED_ROWS), f"{root}/staging", run)
     stored = runner.read_batches(spark, f"{root}/history", HISTORY_ROWS)
@@ -531,7 +536,8 @@ def staged_listing_load(spark: SparkSession, tables_dir: str, out_dir: str | Non
     quality.validation_status(stored, CRITICAL, at).write.mode("append").parquet(f"{root}/validation_log")
     handled = numbers.join(failed, on="file_name", how="left").withColumn("loaded", F.col("malformed_dates").isNull())
     files.write_report(conform(handled, STAGED_FILES), runner.batch_folder(f"{root}/files", run), mode="overwrite")
-    staging.unpersist()
+    for kept in (failed, pending, positions, new):
+        kept.unpersist()
     return conform(stored, CLEAN_COLUMNS + ", file_name string")
 
 

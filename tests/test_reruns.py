@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quarry.operators import changes
 from quarry.plans import bookstore, listing_etl
 from quarry.sources import files
-from quarry.sources.tables import LISTING_COLUMNS, read_table
+from quarry.sources.tables import LISTING_COLUMNS, RAW_LISTINGS, read_table
 from quarry.streaming import listings
 from tests.listing_rows import at, land, row
 
@@ -83,6 +83,27 @@ def test_only_failed_batches_stay_in_staging(spark, sf001, scratch):
     assert {r.file_name for r in staged.select("file_name").distinct().collect()} == failed
 
 
+def test_staged_rows_are_read_once(spark, scratch, monkeypatch):
+    values = [tuple(row(i, name, at(day), last=last).values()) for i, (name, day, last) in enumerate(
+        # an unreadable date, made up for the test, and rows without a file name or time, which belong to no batch
+        [("a.csv", 1, "2020-05-01"), ("a.csv", 1, "2020-05-01"), ("b.csv", 2, "05/2020"), (None, 3, None), ("c.csv", 4, None)])]
+    values[4] = (*values[4][:-1], None)
+    rows, seen = spark.createDataFrame(values, RAW_LISTINGS), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            seen.add(batch.num_rows)
+            yield batch
+
+    monkeypatch.setattr(listing_etl, "_raw", lambda *_: rows.mapInArrow(counted, RAW_LISTINGS))
+    for _ in range(2):
+        history = listing_etl.staged_listing_load(spark, "", out_dir=scratch)
+        assert sorted((r.id, r.file_name) for r in history.collect()) == [(0, "a.csv"), (1, "a.csv")]
+    staged = spark.read.parquet(f"{scratch}/staging").select("id", "batch_no", "batch_id").collect()
+    assert sorted(staged) == [(2, 3, 0), (2, 3, 1)]
+    assert seen.value == 2 * len(values)
+
+
 def test_each_kind_of_bad_file_has_its_own_error(spark, scratch):
     columns = [c.split()[0] for c in LISTING_COLUMNS.split(", ")]
     header = ",".join(columns) + "\n"
